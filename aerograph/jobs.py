@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerograph.plans import elevations, routes
+from aerograph.plans import elevations, network, quality, routes
 from aerograph.sources.tables import read_graph
 
 
@@ -67,3 +67,138 @@ def airports_missing_links(spark: SparkSession, folder: str) -> DataFrame:
 def airports_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Airports contained by each country vertex, zero included."""
     return elevations.airports_per_country(read_graph(spark, folder))
+
+
+def degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge ends per vertex id over the whole edge table."""
+    return read_graph(spark, folder).degrees()
+
+
+def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming edges per vertex id."""
+    return read_graph(spark, folder).in_degrees()
+
+
+def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Outgoing edges per vertex id."""
+    return read_graph(spark, folder).out_degrees()
+
+
+def degree_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 degree rows by id, as the run prints them."""
+    return network.degree_preview(read_graph(spark, folder))
+
+
+def route_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    """Only route edges; every vertex stays."""
+    return network.route_subgraph(read_graph(spark, folder))
+
+
+def airport_subgraph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges whose two ends are airports."""
+    return network.airport_subgraph_edges(read_graph(spark, folder))
+
+
+def edges_with_endpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each edge with the vertex rows at both ends."""
+    return network.edges_with_endpoints(read_graph(spark, folder))
+
+
+def airport_route_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport: routes in and out, partners, mean distance."""
+    return network.airport_route_summary(read_graph(spark, folder))
+
+
+def country_route_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes between countries with their mean distance."""
+    return network.country_route_matrix(read_graph(spark, folder))
+
+
+def longest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 longest distinct route edges."""
+    return network.longest_routes(read_graph(spark, folder))
+
+
+def top_hubs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 airports receiving the most routes."""
+    return network.top_hubs(read_graph(spark, folder))
+
+
+def two_hop_walk_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-leg route walks starting at each airport."""
+    return network.two_hop_walk_counts(read_graph(spark, folder))
+
+
+def reciprocal_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport pairs with routes both ways."""
+    return network.reciprocal_routes(read_graph(spark, folder))
+
+
+def parallel_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered pairs joined by several route edge ids."""
+    return network.parallel_routes(read_graph(spark, folder))
+
+
+def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row health summary of the typed graph."""
+    return quality.graph_summary(read_graph(spark, folder))
+
+
+def vertex_label_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertex kinds as written, with near-misses."""
+    return quality.vertex_label_profile(read_graph(spark, folder))
+
+
+def edge_label_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge kinds as written, with near-misses."""
+    return quality.edge_label_profile(read_graph(spark, folder))
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, blank and NaN counts per column."""
+    return quality.column_null_profile(read_graph(spark, folder))
+
+
+def dangling_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges whose source or target matches no vertex."""
+    return quality.dangling_edges(read_graph(spark, folder))
+
+
+def self_loop_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges that start and end at the same vertex."""
+    return quality.self_loop_edges(read_graph(spark, folder))
+
+
+def duplicate_vertex_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertex ids held by several rows."""
+    return quality.duplicate_vertex_ids(read_graph(spark, folder))
+
+
+def duplicate_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport codes held by several ids."""
+    return quality.duplicate_airport_codes(read_graph(spark, folder))
+
+
+def code_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes differing only in case or outer spaces."""
+    return quality.code_variants(read_graph(spark, folder))
+
+
+def coordinate_validity(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport rows whose coordinates the origin test rejects."""
+    return quality.coordinate_validity(read_graph(spark, folder))
+
+
+def country_label_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Country labels shared by several country vertices."""
+    return quality.country_label_collisions(read_graph(spark, folder))
+
+
+def country_property_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports whose country property disagrees with their country."""
+    return quality.country_property_mismatch(read_graph(spark, folder))
+
+
+def elevation_outliers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Elevations beyond a country's quartile fences."""
+    return quality.elevation_outliers_by_country(read_graph(spark, folder))

@@ -3,7 +3,7 @@
 import pytest
 
 from aerograph import jobs
-from aerograph.plans import elevations, routes
+from aerograph.plans import elevations, network, quality, routes
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -18,6 +18,33 @@ CASES = [
     (jobs.continent_elevation_stats, elevations.CONTINENT_ELEVATION_STATS_SQL),
     (jobs.airports_missing_links, elevations.AIRPORTS_MISSING_LINKS_SQL),
     (jobs.airports_per_country, elevations.AIRPORTS_PER_COUNTRY_SQL),
+    (jobs.degrees, network.DEGREES_SQL),
+    (jobs.in_degrees, network.IN_DEGREES_SQL),
+    (jobs.out_degrees, network.OUT_DEGREES_SQL),
+    (jobs.degree_preview, network.DEGREE_PREVIEW_SQL),
+    (jobs.route_subgraph, network.ROUTE_SUBGRAPH_SQL),
+    (jobs.airport_subgraph_edges, network.AIRPORT_SUBGRAPH_EDGES_SQL),
+    (jobs.edges_with_endpoints, network.EDGES_WITH_ENDPOINTS_SQL),
+    (jobs.airport_route_summary, network.AIRPORT_ROUTE_SUMMARY_SQL),
+    (jobs.country_route_matrix, network.COUNTRY_ROUTE_MATRIX_SQL),
+    (jobs.longest_routes, network.LONGEST_ROUTES_SQL),
+    (jobs.top_hubs, network.TOP_HUBS_SQL),
+    (jobs.two_hop_walk_counts, network.TWO_HOP_WALK_COUNTS_SQL),
+    (jobs.reciprocal_routes, network.RECIPROCAL_ROUTES_SQL),
+    (jobs.parallel_routes, network.PARALLEL_ROUTES_SQL),
+    (jobs.graph_summary, quality.GRAPH_SUMMARY_SQL),
+    (jobs.vertex_label_profile, quality.VERTEX_LABEL_PROFILE_SQL),
+    (jobs.edge_label_profile, quality.EDGE_LABEL_PROFILE_SQL),
+    (jobs.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
+    (jobs.dangling_edges, quality.DANGLING_EDGES_SQL),
+    (jobs.self_loop_edges, quality.SELF_LOOP_EDGES_SQL),
+    (jobs.duplicate_vertex_ids, quality.DUPLICATE_VERTEX_IDS_SQL),
+    (jobs.duplicate_airport_codes, quality.DUPLICATE_AIRPORT_CODES_SQL),
+    (jobs.code_variants, quality.CODE_VARIANTS_SQL),
+    (jobs.coordinate_validity, quality.COORDINATE_VALIDITY_SQL),
+    (jobs.country_label_collisions, quality.COUNTRY_LABEL_COLLISIONS_SQL),
+    (jobs.country_property_mismatch, quality.COUNTRY_PROPERTY_MISMATCH_SQL),
+    (jobs.elevation_outliers_by_country, quality.ELEVATION_OUTLIERS_BY_COUNTRY_SQL),
 ]
 
 
