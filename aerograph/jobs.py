@@ -8,10 +8,21 @@ or tables put them under ``aerograph.session.output_root``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerograph.plans import elevations, network, quality, routes
-from aerograph.sources.tables import read_graph
+from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
+from aerograph.session import output_root
+from aerograph.sources import graphml
+from aerograph.sources.tables import (
+    EDGE_ELEMENT_TABLE,
+    NODE_TABLE,
+    SHARD_TABLE,
+    read_graph,
+    read_table,
+)
 
 
 def direct_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,3 +213,52 @@ def country_property_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def elevation_outliers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Elevations beyond a country's quartile fences."""
     return quality.elevation_outliers_by_country(read_graph(spark, folder))
+
+
+# -- GraphML exports ------------------------------------------------------------
+def _graphml_tables(spark: SparkSession, folder: str):
+    return (
+        read_table(spark, folder, SHARD_TABLE),
+        read_table(spark, folder, NODE_TABLE),
+        read_table(spark, folder, EDGE_ELEMENT_TABLE),
+    )
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def graphml_load_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed vertices of the closed GraphML files; invalid nodes quarantined.
+
+    Writes ``outcome=valid`` and ``outcome=quarantine`` under a fresh run
+    folder and returns the valid rows read back from it.
+    """
+    shards, nodes, _ = _graphml_tables(spark, folder)
+    target = _run_folder(spark, "graphml_load_vertices")
+    graphml.write_checked(graphml.load_vertices(shards, nodes), target)
+    return graphml.read_written(spark, target, VERTEX_COLUMNS)[0]
+
+
+def graphml_load_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed directed edges of the closed GraphML files; invalid edges quarantined."""
+    shards, _, edges = _graphml_tables(spark, folder)
+    target = _run_folder(spark, "graphml_load_edges")
+    graphml.write_checked(graphml.load_edges(shards, edges), target)
+    valid, _ = graphml.read_written(spark, target, EDGE_COLUMNS)
+    return valid
+
+
+def graphml_unknown_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of property entries whose key the fixed schema drops."""
+    return graphml.unknown_properties(*_graphml_tables(spark, folder))
+
+
+def graphml_shard_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per GraphML file: completeness, element counts and invalid elements."""
+    return graphml.shard_check(*_graphml_tables(spark, folder))
+
+
+def graphml_key_declaration_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Key declarations that the fixed schema contradicts or ignores."""
+    return graphml.key_declaration_check(read_table(spark, folder, SHARD_TABLE))
