@@ -9,10 +9,11 @@ or tables put them under ``aerograph.session.output_root``.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerograph.plans import elevations, network, quality, routes
+from aerograph.plans import elevations, network, quality, reports, routes
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
 from aerograph.session import output_root
 from aerograph.sources import graphml
@@ -262,3 +263,30 @@ def graphml_shard_check(spark: SparkSession, folder: str) -> DataFrame:
 def graphml_key_declaration_check(spark: SparkSession, folder: str) -> DataFrame:
     """Key declarations that the fixed schema contradicts or ignores."""
     return graphml.key_declaration_check(read_table(spark, folder, SHARD_TABLE))
+
+
+# -- the run's reports ------------------------------------------------------------
+def _report_prefix(spark: SparkSession, job: str) -> str:
+    return f"{_run_folder(spark, job)}/run-"
+
+
+def routes_to_hub_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the b1 text folder of routes into SEA and return its lines."""
+    return reports.routes_to_hub_report(
+        read_graph(spark, folder), _report_prefix(spark, "routes_to_hub_report"), datetime.now(timezone.utc)
+    )
+
+
+def elevations_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ordered b2 text folder of elevations and return (n, line)."""
+    return reports.elevations_report(
+        read_graph(spark, folder), _report_prefix(spark, "elevations_report"), datetime.now(timezone.utc)
+    )
+
+
+def airport_graph_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from the GraphML tables: load, degrees, views, b1 and b2."""
+    shards, nodes, edges = _graphml_tables(spark, folder)
+    return reports.airport_graph_report(
+        spark, shards, nodes, edges, _report_prefix(spark, "airport_graph_report"), datetime.now(timezone.utc)
+    )

@@ -3,7 +3,7 @@
 import pytest
 
 from aerograph import jobs
-from aerograph.plans import elevations, network, quality, routes
+from aerograph.plans import elevations, network, quality, reports, routes
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -53,3 +53,16 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert_same(job(spark, folder).collect(), duck(folder, sql))
+
+
+REPORT_CASES = [
+    (jobs.routes_to_hub_report, reports.ROUTES_TO_HUB_REPORT_SQL, ("graph_vertex", "graph_edge")),
+    (jobs.elevations_report, reports.ELEVATIONS_REPORT_SQL, ("graph_vertex", "graph_edge")),
+    (jobs.airport_graph_report, reports.AIRPORT_GRAPH_REPORT_SQL, ("graphml_shard", "graphml_node", "graphml_edge")),
+]
+
+
+@pytest.mark.parametrize("job,sql,tables", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+def test_reports_match_sql(spark, data_root, job, sql, tables):
+    folder = f"{data_root}/odd"
+    assert_same(job(spark, folder).collect(), duck(folder, sql, tables))
