@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerograph.plans import elevations, network, quality, reports, routes
+from aerograph.plans import components, elevations, network, quality, ranking, reports, routes, traversal
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
 from aerograph.session import output_root
 from aerograph.sources import graphml
@@ -290,3 +290,54 @@ def airport_graph_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.airport_graph_report(
         spark, shards, nodes, edges, _report_prefix(spark, "airport_graph_report"), datetime.now(timezone.utc)
     )
+
+
+# -- graph algorithms over the airport route network ------------------------------
+def min_stops_to_hub(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest route legs to SEA and the number of shortest walks, per airport."""
+    return traversal.min_stops_to_hub(read_graph(spark, folder))
+
+
+def hops_from_hub(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest route legs from SEA, per airport it reaches."""
+    return traversal.hops_from_hub(read_graph(spark, folder))
+
+
+def hub_catchment_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports per country and number of stops to SEA."""
+    return traversal.hub_catchment_by_country(read_graph(spark, folder))
+
+
+def walks_to_hub_by_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Route walks of one, two and three legs into SEA, per airport."""
+    return traversal.walks_to_hub_by_length(read_graph(spark, folder))
+
+
+def shortest_distance_to_hub(spark: SparkSession, folder: str) -> DataFrame:
+    """Least total route distance to SEA, per airport that reaches it."""
+    return traversal.shortest_distance_to_hub(read_graph(spark, folder))
+
+
+def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the route network, direction ignored."""
+    return components.weakly_connected_components(read_graph(spark, folder))
+
+
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of airports that all reach each other along routes."""
+    return components.strongly_connected_components(read_graph(spark, folder))
+
+
+def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of airports over routes, parallel routes weighing more."""
+    return ranking.pagerank(read_graph(spark, folder))
+
+
+def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Route communities by majority voting of neighbour labels."""
+    return ranking.label_propagation(read_graph(spark, folder))
+
+
+def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of mutually connected airports, per airport."""
+    return ranking.triangle_count(read_graph(spark, folder))

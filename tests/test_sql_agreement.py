@@ -3,7 +3,7 @@
 import pytest
 
 from aerograph import jobs
-from aerograph.plans import elevations, network, quality, reports, routes
+from aerograph.plans import elevations, network, quality, ranking, reports, routes, traversal
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     (jobs.country_label_collisions, quality.COUNTRY_LABEL_COLLISIONS_SQL),
     (jobs.country_property_mismatch, quality.COUNTRY_PROPERTY_MISMATCH_SQL),
     (jobs.elevation_outliers_by_country, quality.ELEVATION_OUTLIERS_BY_COUNTRY_SQL),
+    (jobs.walks_to_hub_by_length, traversal.WALKS_TO_HUB_BY_LENGTH_SQL),
+    (jobs.triangle_count, ranking.TRIANGLE_COUNT_SQL),
 ]
 
 
