@@ -13,7 +13,19 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerograph.plans import components, elevations, network, quality, ranking, reports, routes, traversal
+from aerograph.plans import (
+    approximate,
+    components,
+    distances,
+    elevations,
+    network,
+    prediction,
+    quality,
+    ranking,
+    reports,
+    routes,
+    traversal,
+)
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
 from aerograph.session import output_root
 from aerograph.sources import graphml
@@ -341,3 +353,39 @@ def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame
 def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles of mutually connected airports, per airport."""
     return ranking.triangle_count(read_graph(spark, folder))
+
+
+# -- estimates and models -------------------------------------------------------
+def approx_distinct_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct destinations per route origin."""
+    return approximate.approx_distinct_destinations(read_graph(spark, folder))
+
+
+def approx_one_stop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated airports reachable with at most one stop, per airport."""
+    return approximate.approx_one_stop_reach(read_graph(spark, folder))
+
+
+def approx_in_route_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of routes received per airport."""
+    return approximate.approx_in_route_quantiles(read_graph(spark, folder))
+
+
+def approx_top_hubs(spark: SparkSession, folder: str) -> DataFrame:
+    """Destinations receiving at least one percent of all routes."""
+    return approximate.approx_top_hubs(read_graph(spark, folder))
+
+
+def missing_distance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted distances for routes that state none."""
+    return distances.missing_distance_model(read_graph(spark, folder))
+
+
+def route_distance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes whose stated distance strays from the great-circle distance."""
+    return distances.route_distance_check(read_graph(spark, folder))
+
+
+def route_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing return routes scored by shared neighbours."""
+    return prediction.route_link_prediction(read_graph(spark, folder))
