@@ -12,6 +12,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerograph.plans import (
     approximate,
@@ -25,10 +26,11 @@ from aerograph.plans import (
     reports,
     routes,
     traversal,
+    upsert,
 )
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
 from aerograph.session import output_root
-from aerograph.sources import graphml
+from aerograph.sources import graphml, graphml_writer
 from aerograph.sources.tables import (
     EDGE_ELEMENT_TABLE,
     NODE_TABLE,
@@ -389,3 +391,36 @@ def route_distance_check(spark: SparkSession, folder: str) -> DataFrame:
 def route_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Missing return routes scored by shared neighbours."""
     return prediction.route_link_prediction(read_graph(spark, folder))
+
+
+# -- merging and exporting ------------------------------------------------------
+def graph_upsert_from_graphml(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the GraphML export into the typed graph; returns the merged vertex table.
+
+    Both merged tables are written under a fresh run folder and read back.
+    """
+    shards, nodes, edges = _graphml_tables(spark, folder)
+    merged = upsert.upsert_from_graphml(read_graph(spark, folder), shards, nodes, edges)
+    target = _run_folder(spark, "graph_upsert_from_graphml")
+    upsert.write_graph(merged, target)
+    return spark.read.parquet(f"{target}/graph_vertex")
+
+
+def graphml_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed graph as GraphML files and read them back.
+
+    Returns, per written file, the node and edge elements the XML reader
+    finds in it.
+    """
+    target = _run_folder(spark, "graphml_export")
+    graphml_writer.export_graphml(read_graph(spark, folder), target)
+    nodes = graphml.read_xml_elements(spark, target, "node")
+    edges = graphml.read_xml_elements(spark, target, "edge")
+    per_file = nodes.groupBy("shard").agg(F.count(F.lit(1)).alias("nodes")).join(
+        edges.groupBy("shard").agg(F.count(F.lit(1)).alias("edges")), "shard", "full_outer"
+    )
+    return per_file.select(
+        "shard",
+        F.coalesce("nodes", F.lit(0)).cast("bigint").alias("nodes"),
+        F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
+    )

@@ -151,11 +151,17 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 
 
 # -- element selection -----------------------------------------------------------
+def distinct_elements(elements: DataFrame) -> DataFrame:
+    """Each (shard, seq) once; elements without a position (seq NULL) all stay."""
+    positioned = elements.where(F.col("seq").isNotNull()).dropDuplicates(["shard", "seq"])
+    return positioned.unionByName(elements.where(F.col("seq").isNull()))
+
+
 def closed_elements(shards: DataFrame, elements: DataFrame, dedupe: bool = True) -> DataFrame:
     """Elements of completely written files, each (shard, seq) once."""
     closed = shards.where(F.col("closed")).select("shard")
     kept = elements.join(closed, "shard", "left_semi")
-    return kept.dropDuplicates(["shard", "seq"]) if dedupe else kept
+    return distinct_elements(kept) if dedupe else kept
 
 
 # -- typing -------------------------------------------------------------------
@@ -256,7 +262,7 @@ def unknown_properties(shards: DataFrame, nodes: DataFrame, edges: DataFrame) ->
 def shard_check(shards: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per file: element counts, invalid elements and a status."""
     node_counts = (
-        check_nodes(nodes.dropDuplicates(["shard", "seq"]))
+        check_nodes(distinct_elements(nodes))
         .rows.groupBy("shard")
         .agg(
             F.count(F.lit(1)).alias("nodes"),
@@ -264,7 +270,7 @@ def shard_check(shards: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFr
         )
     )
     edge_counts = (
-        check_edges(edges.dropDuplicates(["shard", "seq"]))
+        check_edges(distinct_elements(edges))
         .rows.groupBy("shard")
         .agg(
             F.count(F.lit(1)).alias("edges"),
