@@ -94,7 +94,7 @@ def approx_top_hubs(g: Graph, min_share: float = HEAVY_SHARE) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect), exact versions of the estimates.
-APPROX_DISTINCT_DESTINATIONS_SQL = """
+EXACT_DISTINCT_DESTINATIONS_SQL = """
 SELECT src AS id, count(DISTINCT dst) AS destinations FROM graph_edge WHERE labelE = 'route' GROUP BY src
 """
 
