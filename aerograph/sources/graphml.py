@@ -104,39 +104,54 @@ def _parse(text: Column, dtype: T.DataType) -> Column:
 
 
 # -- property access ----------------------------------------------------------
-def _entries(key: str) -> Column:
-    return F.filter(F.col("data"), lambda d: d["key"] == F.lit(key))
+def _is_numeric(dtype: T.DataType) -> bool:
+    return not isinstance(dtype, T.StringType)
 
 
-def _has(key: str) -> Column:
-    return F.exists(F.col("data"), lambda d: d["key"] == F.lit(key))
+def scan_properties(fields: list[T.StructField], column: str = "data") -> Column:
+    """One pass over an element's key/value list.
 
-
-def _last_value(key: str) -> Column:
-    return F.try_element_at(_entries(key), F.lit(-1))["value"]
-
-
-def _any_bad(key: str, dtype: T.DataType) -> Column:
-    """True when some entry of ``key`` has no text or text that does not parse."""
-    return F.exists(
-        F.col("data"),
-        lambda d: (d["key"] == F.lit(key)) & (d["value"].isNull() | _parse(d["value"], dtype).isNull()),
-    )
-
-
-def widen_properties(schema: T.StructType, skip: tuple[str, ...] = ()) -> list[Column]:
-    """One typed column per schema field from the ``data`` key/value list.
+    For each field the result struct holds ``<name>__has`` (the key occurs),
+    ``<name>__last`` (text of its last entry) and, for numeric fields,
+    ``<name>__bad`` (some entry has no text or text that does not parse).
+    Keys compare exactly.  A single ``aggregate`` replaces one scan of the
+    list per property and check.
+    """
+    init = []
+    for f in fields:
+        init.append(F.lit(False).alias(f"{f.name}__has"))
+        init.append(F.lit(None).cast("string").alias(f"{f.name}__last"))
+        if _is_numeric(f.dataType):
+            init.append(F.lit(False).alias(f"{f.name}__bad"))
+
+    def step(acc: Column, entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        parts = []
+        for f in fields:
+            hit = key.isNotNull() & (key == F.lit(f.name))
+            parts.append((acc[f"{f.name}__has"] | hit).alias(f"{f.name}__has"))
+            parts.append(F.when(hit, value).otherwise(acc[f"{f.name}__last"]).alias(f"{f.name}__last"))
+            if _is_numeric(f.dataType):
+                broken = value.isNull() | _parse(value, f.dataType).isNull()
+                parts.append((acc[f"{f.name}__bad"] | (hit & broken)).alias(f"{f.name}__bad"))
+        return F.struct(*parts)
+
+    return F.aggregate(F.col(column), F.struct(*init), step)
+
+
+def widen_properties(scanned: Column, schema: T.StructType, skip: tuple[str, ...] = ()) -> list[Column]:
+    """One typed column per schema field from a ``scan_properties`` struct.
 
     Absent keys give NULL; the last entry wins; an entry without text gives
-    ``''`` for strings.  Numeric checks are separate (``_any_bad``).
+    ``''`` for strings.
     """
     cols = []
     for f in schema.fields:
         if f.name in skip:
             continue
-        last = _last_value(f.name)
+        last = scanned[f"{f.name}__last"]
         if isinstance(f.dataType, T.StringType):
-            value = F.when(_has(f.name), F.coalesce(last, F.lit("")))
+            value = F.when(scanned[f"{f.name}__has"], F.coalesce(last, F.lit("")))
         else:
             value = _parse(last, f.dataType)
         cols.append(value.cast(f.dataType).alias(f.name))
@@ -167,37 +182,47 @@ def closed_elements(shards: DataFrame, elements: DataFrame, dedupe: bool = True)
 # -- typing -------------------------------------------------------------------
 def check_nodes(nodes: DataFrame) -> Checked:
     """Typed vertex columns plus ``reason`` (NULL when valid), ``shard`` and ``seq``."""
+    fields = [f for f in VERTEX_SCHEMA.fields if f.name != "id"]
+    scanned = nodes.select("shard", "seq", "node_id", scan_properties(fields).alias("p"))
+    p = F.col("p")
     node_id = F.col("node_id")
     checks = [(node_id.isNull(), "missing id"), (parse_integer(node_id, "bigint").isNull(), "bad id")]
-    for f in VERTEX_SCHEMA.fields:
-        if f.name != "id" and not isinstance(f.dataType, T.StringType):
-            checks.append((_any_bad(f.name, f.dataType), f"bad {f.name}"))
-    typed = nodes.select(
+    for f in fields:
+        if _is_numeric(f.dataType):
+            checks.append((p[f"{f.name}__bad"], f"bad {f.name}"))
+    typed = scanned.select(
         "shard",
         "seq",
         parse_integer(node_id, "bigint").alias("id"),
-        *widen_properties(VERTEX_SCHEMA, skip=("id",)),
+        *widen_properties(p, VERTEX_SCHEMA, skip=("id",)),
         _first_reason(checks).alias("reason"),
     )
     return Checked(typed.select("shard", "seq", *VERTEX_COLUMNS, "reason"))
 
 
+_EDGE_PROPERTY_FIELDS = [T.StructField("labelE", T.StringType()), T.StructField("dist", T.IntegerType())]
+
+
 def check_edges(edges: DataFrame) -> Checked:
     """Typed edge columns plus ``reason`` (NULL when valid), ``shard`` and ``seq``."""
+    scanned = edges.select(
+        "shard", "seq", "edge_id", "source", "target", scan_properties(_EDGE_PROPERTY_FIELDS).alias("p")
+    )
+    p = F.col("p")
     checks = []
     for attr in ("edge_id", "source", "target"):
         checks.append((F.col(attr).isNull(), f"missing {attr}"))
         checks.append((parse_integer(F.col(attr), "bigint").isNull(), f"bad {attr}"))
-    checks.append((~_has("labelE"), "missing labelE"))
-    checks.append((_any_bad("dist", T.IntegerType()), "bad dist"))
-    typed = edges.select(
+    checks.append((~p["labelE__has"], "missing labelE"))
+    checks.append((p["dist__bad"], "bad dist"))
+    typed = scanned.select(
         "shard",
         "seq",
         parse_integer(F.col("edge_id"), "bigint").alias("id"),
         parse_integer(F.col("source"), "bigint").alias("src"),
         parse_integer(F.col("target"), "bigint").alias("dst"),
-        F.coalesce(_last_value("labelE"), F.lit("")).alias("labelE"),
-        parse_integer(_last_value("dist"), "int").alias("dist"),
+        F.coalesce(p["labelE__last"], F.lit("")).alias("labelE"),
+        parse_integer(p["dist__last"], "int").alias("dist"),
         _first_reason(checks).alias("reason"),
     )
     return Checked(typed)
