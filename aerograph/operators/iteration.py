@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerograph.graph import Graph
 from aerograph.operators.skew import heavy_keys
-from aerograph.schema import AIRPORT
+from aerograph.schema import AIRPORT, ROUTE
 from aerograph.session import checkpoint_dir
 
 
@@ -41,13 +41,31 @@ class RouteNetwork:
         self.graph = g
         self.nodes = g.ids_of_kind(AIRPORT)
         self.legs = g.route_legs()
-        self.pairs = self.legs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+        self._pairs: DataFrame | None = None
+        self._undirected: DataFrame | None = None
         self._hot: list | None = None
 
+    @property
+    def pairs(self) -> DataFrame:
+        """(src, dst, copies) per ordered pair of nodes joined by legs.
+
+        Materialised in the checkpoint folder on first use: iterative jobs
+        join it every round, and it is smaller than the edge table.
+        """
+        if self._pairs is None:
+            self._pairs = cut(self.legs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies")))
+        return self._pairs
+
     @property
     def hot(self) -> list:
+        """Heavy ids, sampled from the raw route rows.
+
+        The sample skips the airport filter of ``legs`` (two semi-joins):
+        which ids are heavy only steers balance, never results.
+        """
         if self._hot is None:
-            self._hot = heavy_keys(self.legs.select(F.explode(F.array("src", "dst")).alias("id")), "id")
+            routes = self.graph.edges.where(F.col("labelE") == ROUTE)
+            self._hot = heavy_keys(routes.select(F.explode(F.array("src", "dst")).alias("id")), "id")
         return self._hot
 
     def hub_ids(self, code: str) -> DataFrame:
@@ -59,7 +77,12 @@ class RouteNetwork:
         )
 
     def undirected_pairs(self) -> DataFrame:
-        """Distinct (a, b) with a != b such that a leg runs a -> b or b -> a, both orders."""
-        simple = self.pairs.where(F.col("src") != F.col("dst")).select("src", "dst")
-        both = simple.unionByName(simple.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        return both.distinct().select(F.col("src").alias("a"), F.col("dst").alias("b"))
+        """Distinct (a, b) with a != b such that a leg runs a -> b or b -> a, both orders.
+
+        Materialised on first use, like ``pairs``.
+        """
+        if self._undirected is None:
+            simple = self.pairs.where(F.col("src") != F.col("dst")).select("src", "dst")
+            both = simple.unionByName(simple.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            self._undirected = cut(both.distinct().select(F.col("src").alias("a"), F.col("dst").alias("b")))
+        return self._undirected

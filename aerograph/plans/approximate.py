@@ -18,8 +18,9 @@ from aerograph.schema import AIRPORT, ROUTE
 
 # Relative standard deviation asked of approx_count_distinct.
 DISTINCT_RSD = 0.01
-# log2 of the number of HLL buckets: relative error about 1.04 / sqrt(2**14) = 0.8%.
-HLL_LG_K = 14
+# log2 of the number of HLL buckets: relative error about 1.04 / sqrt(2**12) = 1.6%,
+# so 10% is six standard errors.  Small sets stay exact (list mode).
+HLL_LG_K = 12
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.01
