@@ -4,7 +4,7 @@ The converging pattern continent -> airport <- country is built edge-side
 first: the edges leaving continent rows and the edges leaving country rows are
 each reduced to (owner, airport id) before the two are joined on the airport.
 Joining every pair of edges into the same vertex first would square the
-in-degree of the hub.  Edge labels play no part, as in the original report.
+in-degree of the hub.  Edge labels play no part in the pattern.
 """
 
 from __future__ import annotations

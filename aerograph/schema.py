@@ -2,7 +2,7 @@
 
 Every kind of vertex (airport, country, continent, version record) lives in one
 wide, sparse table; every edge is directed and labelled.  Column order and
-types are part of the contract of every loader and query.
+types are fixed for every loader and query.
 """
 
 from __future__ import annotations
