@@ -244,12 +244,16 @@ def code_variants(g: Graph) -> DataFrame:
     rows = g.vertices.where((F.col("labelV") == AIRPORT) & F.col("code").isNotNull()).select(
         ascii_upper_trimmed(F.col("code")).alias("normalized"), "code", "id"
     )
-    per_spelling = rows.groupBy("normalized", "code").agg(F.collect_set("id").alias("ids"))
-    per_norm = per_spelling.groupBy("normalized").agg(
-        F.sort_array(F.collect_list("code")).alias("spellings"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("ids")))).cast("bigint").alias("airports"),
+    # Spellings per normalised code are few; ids are counted, never gathered.
+    spellings = (
+        rows.select("normalized", "code").distinct()
+        .groupBy("normalized").agg(F.sort_array(F.collect_list("code")).alias("spellings"))
+        .where(F.size("spellings") >= 2)
     )
-    return per_norm.where(F.size("spellings") >= 2)
+    airports = rows.select("normalized", "id").distinct().groupBy("normalized").agg(
+        F.count(F.lit(1)).cast("bigint").alias("airports")
+    )
+    return spellings.join(airports, "normalized")
 
 
 def coordinate_validity(g: Graph) -> DataFrame:

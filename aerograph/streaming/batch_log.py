@@ -23,13 +23,23 @@ class BatchLog:
     def __init__(self, folder: str, schema: T.StructType):
         self.folder = folder.rstrip("/")
         self.schema = schema
+        self._known: dict[int, str] | None = None
 
     @property
     def _ledger(self) -> str:
         return f"{self.folder}/_ledger"
 
     def committed(self, spark: SparkSession) -> dict[int, str]:
-        """Committed batch ids and the attempt that holds each (bounded by the batch count)."""
+        """Committed batch ids and the attempt that holds each (bounded by the batch count).
+
+        The ledger is read once per log object; appends through this object
+        keep the copy current, so a long stream does not re-read it per batch.
+        """
+        if self._known is None:
+            self._known = self._read_ledger(spark)
+        return self._known
+
+    def _read_ledger(self, spark: SparkSession) -> dict[int, str]:
         try:
             rows = (
                 spark.read.schema(_LEDGER_SCHEMA).option("recursiveFileLookup", "true").json(self._ledger).collect()
@@ -53,6 +63,7 @@ class BatchLog:
         spark.createDataFrame([(batch_id, attempt)], _LEDGER_SCHEMA).coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{self._ledger}/{batch_id}-{attempt}")
+        self.committed(spark)[batch_id] = attempt
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
