@@ -28,11 +28,15 @@ from aerograph.plans import (
     traversal,
     upsert,
 )
-from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
+from aerograph.functions.labels import country_label, route_label
+from aerograph.functions.labels import run_stamp as stamp_column
+from aerograph.operators.skew import skew_join
+from aerograph.schema import EDGE_COLUMNS, EDGE_SCHEMA, VERTEX_COLUMNS, VERTEX_SCHEMA, conform
 from aerograph.session import output_root
 from aerograph.sources import graphml, graphml_writer
 from aerograph.sources.tables import (
     EDGE_ELEMENT_TABLE,
+    EDGE_TABLE,
     NODE_TABLE,
     SHARD_TABLE,
     read_graph,
@@ -424,3 +428,193 @@ def graphml_export(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("nodes", F.lit(0)).cast("bigint").alias("nodes"),
         F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
     )
+
+
+# -- building blocks, each run over the whole tables -------------------------------
+def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertex side of the typed graph."""
+    return read_graph(spark, folder).vertices
+
+
+def graph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The edge side of the typed graph."""
+    return read_graph(spark, folder).edges
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The edge table given the fixed edge schema; a NULL endpoint or label stops the job."""
+    return conform(read_table(spark, folder, EDGE_TABLE), EDGE_SCHEMA)
+
+
+def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tables as the SQL views ``vertex`` and ``edges``, queried with SQL.
+
+    Returns the edge rows per (source kind, edge label).
+    """
+    read_graph(spark, folder).create_views("vertex", "edges")
+    return spark.sql(
+        "SELECT v.labelV AS source_kind, e.labelE AS label, count(*) AS edges "
+        "FROM edges e JOIN vertex v ON v.id = e.src GROUP BY v.labelV, e.labelE"
+    )
+
+
+def text_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the edge table as ``[v1,...]`` text lines and return the lines read back."""
+    target = _run_folder(spark, "text_sink")
+    return reports.write_rows_text(read_graph(spark, folder).edges, target)
+
+
+def widen_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """GraphML node properties turned into typed vertex columns (no validation)."""
+    nodes = read_table(spark, folder, NODE_TABLE)
+    fields = [f for f in VERTEX_SCHEMA.fields if f.name != "id"]
+    scanned = nodes.select("shard", "seq", "node_id", graphml.scan_properties(fields).alias("p"))
+    return scanned.select("shard", "seq", "node_id", *graphml.widen_properties(F.col("p"), VERTEX_SCHEMA, skip=("id",)))
+
+
+def parse_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every numeric GraphML node entry with its strict parse (NULL when malformed)."""
+    nodes = read_table(spark, folder, NODE_TABLE)
+    entries = nodes.select("shard", "seq", F.explode("data").alias("d")).select(
+        "shard", "seq", F.col("d.key").alias("key"), F.col("d.value").alias("text")
+    )
+    numeric = entries.where(F.col("key").isin("runways", "longest", "elev", "lat", "lon"))
+    parsed = F.when(
+        F.col("key").isin("lat", "lon"), graphml.parse_decimal(F.col("text"))
+    ).otherwise(graphml.parse_integer(F.col("text"), "int").cast("double"))
+    return numeric.select("shard", "seq", "key", "text", parsed.alias("value"))
+
+
+def filter_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices of the subgraph induced by airports."""
+    return read_graph(spark, folder).filter_vertices(F.col("labelV") == "airport").vertices
+
+
+def match_one_hop(spark: SparkSession, folder: str) -> DataFrame:
+    """The generic one-hop pattern (a)-[e]->(b) over the whole graph, as ids and kinds."""
+    m = read_graph(spark, folder).match(("a", "e", "b"))
+    return m.select(
+        F.col("a.id").alias("a_id"), F.col("a.labelV").alias("a_kind"), F.col("e.id").alias("e_id"),
+        F.col("e.labelE").alias("e_label"), F.col("b.id").alias("b_id"), F.col("b.labelV").alias("b_kind"),
+    )
+
+
+def match_equality(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hop route matches between airports whose target is coded SEA."""
+    g = read_graph(spark, folder).filter_edges(F.col("labelE") == "route").filter_vertices(F.col("labelV") == "airport")
+    m = g.match(("a", "e", "b")).where(F.col("b.code") == routes.HUB_CODE)
+    return m.select(F.col("a.id").alias("a_id"), F.col("e.id").alias("e_id"), F.col("b.id").alias("b_id"))
+
+
+def match_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """The same matches whose origin lies strictly south and west of zero."""
+    g = read_graph(spark, folder).filter_edges(F.col("labelE") == "route").filter_vertices(F.col("labelV") == "airport")
+    m = g.match(("a", "e", "b")).where(F.col("b.code") == routes.HUB_CODE)
+    m = m.where(routes.negative_quadrant(F.col("a.lat"), F.col("a.lon")))
+    return m.select(F.col("a.id").alias("a_id"), F.col("e.id").alias("e_id"), F.col("b.id").alias("b_id"))
+
+
+def match_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Those matches projected to (airport, route) labels: the direct routes via the generic matcher."""
+    g = read_graph(spark, folder).filter_edges(F.col("labelE") == "route").filter_vertices(F.col("labelV") == "airport")
+    m = g.match(("a", "e", "b")).where(F.col("b.code") == routes.HUB_CODE)
+    m = m.where(routes.negative_quadrant(F.col("a.lat"), F.col("a.lon")))
+    return m.select(
+        F.col("a.code").alias("airport"), route_label(F.col("a.code"), F.col("b.code")).alias("route")
+    )
+
+
+def match_two_hop(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two-leg route walk into SEA from any airport, as route labels."""
+    return routes.one_stop_routes(read_graph(spark, folder), origin=F.lit(True))
+
+
+def match_converging(spark: SparkSession, folder: str) -> DataFrame:
+    """Converging matches continent -> airport <- country, as vertex ids."""
+    m = elevations.converging_matches(read_graph(spark, folder))
+    return m.select(F.col("a_id").alias("continent_id"), F.col("b_id").alias("airport_id"), F.col("c_id").alias("country_id"))
+
+
+def country_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``code(name)`` labels of the country vertices; NULL when a part is NULL."""
+    v = read_graph(spark, folder).vertices.where(F.col("labelV") == "country")
+    return v.select("id", country_label(F.col("code"), F.col("desc")).alias("label"))
+
+
+def route_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``AAA-BBB`` labels of every route between airport rows."""
+    g = read_graph(spark, folder)
+    airports = g.vertices.where(F.col("labelV") == "airport")
+    a = airports.select(F.col("id").alias("src"), F.col("code").alias("a_code"))
+    b = airports.select(F.col("id").alias("dst"), F.col("code").alias("b_code"))
+    hot = routes.hot_ids(g)
+    legs = g.edges.where(F.col("labelE") == "route").select("id", "src", "dst")
+    joined = skew_join(skew_join(legs, a, "src", "src", hot=hot), b, "dst", "dst", hot=hot)
+    return joined.select("id", route_label(F.col("a_code"), F.col("b_code")).alias("route"))
+
+
+def sorted_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country code property: the airport elevations as text, sorted as text."""
+    v = read_graph(spark, folder).vertices.where(F.col("labelV") == "airport")
+    return v.groupBy("country").agg(F.sort_array(F.collect_list(F.col("elev").cast("string"))).alias("elevations"))
+
+
+def run_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``yyyy-MM-dd-HHmmss`` stamp of each GraphML file's export time."""
+    shards = read_table(spark, folder, SHARD_TABLE)
+    return shards.select("shard", stamp_column(F.col("exported_at")).alias("stamp"))
+
+
+# Reference SQL (DuckDB dialect) for the building blocks above.
+def _text_or_null_sql(col: str) -> str:
+    return f"coalesce(CAST(\"{col}\" AS VARCHAR), 'null')"
+
+
+GRAPH_VERTICES_SQL = "SELECT * FROM graph_vertex"
+GRAPH_EDGES_SQL = "SELECT * FROM graph_edge"
+CONFORM_SCHEMA_SQL = "SELECT * FROM graph_edge"
+SQL_VIEWS_SQL = (
+    "SELECT v.labelV AS source_kind, e.labelE AS label, count(*) AS edges "
+    "FROM graph_edge e JOIN graph_vertex v ON v.id = e.src GROUP BY 1, 2"
+)
+TEXT_SINK_SQL = (
+    "SELECT '[' || " + " || ',' || ".join(_text_or_null_sql(c) for c in EDGE_COLUMNS) + " || ']' AS line FROM graph_edge"
+)
+PARSE_NUMBERS_SQL = (
+    "SELECT shard, seq, d.key AS key, d.value AS text, CASE WHEN d.key IN ('lat', 'lon') THEN "
+    f"(CASE WHEN {graphml.sql_decimal_ok('d.value')} THEN TRY_CAST(trim(d.value) AS DOUBLE) END) ELSE "
+    f"(CASE WHEN {graphml.sql_integer_ok('d.value', 'INTEGER')} THEN CAST(TRY_CAST(d.value AS INTEGER) AS DOUBLE) END) "
+    "END AS value FROM graphml_node, unnest(data) AS t(d) "
+    "WHERE d.key IN ('runways', 'longest', 'elev', 'lat', 'lon')"
+)
+FILTER_VERTICES_SQL = "SELECT * FROM graph_vertex WHERE labelV = 'airport'"
+MATCH_ONE_HOP_SQL = (
+    "SELECT a.id AS a_id, a.labelV AS a_kind, e.id AS e_id, e.labelE AS e_label, b.id AS b_id, "
+    "b.labelV AS b_kind FROM graph_edge e JOIN graph_vertex a ON a.id = e.src "
+    "JOIN graph_vertex b ON b.id = e.dst"
+)
+MATCH_EQUALITY_SQL = (
+    "SELECT a.id AS a_id, e.id AS e_id, b.id AS b_id FROM graph_edge e "
+    "JOIN graph_vertex a ON a.id = e.src AND a.labelV = 'airport' "
+    "JOIN graph_vertex b ON b.id = e.dst AND b.labelV = 'airport' "
+    "WHERE e.labelE = 'route' AND b.code = 'SEA'"
+)
+MATCH_COORDINATES_SQL = MATCH_EQUALITY_SQL + " AND a.lat < 0 AND a.lon < 0"
+MATCH_PROJECTION_SQL = routes.DIRECT_ROUTES_SQL
+MATCH_TWO_HOP_SQL = routes.ONE_STOP_ROUTES_SQL.replace("AND a.lat < 0 AND a.lon < 0", "")
+MATCH_CONVERGING_SQL = (
+    "SELECT a.id AS continent_id, b.id AS airport_id, c.id AS country_id " + elevations.CONVERGING_FROM_SQL
+)
+COUNTRY_LABELS_SQL = (
+    "SELECT id, code || '(' || \"desc\" || ')' AS label FROM graph_vertex WHERE labelV = 'country'"
+)
+ROUTE_LABELS_SQL = (
+    "SELECT e.id, a.code || '-' || b.code AS route FROM graph_edge e "
+    "JOIN graph_vertex a ON a.id = e.src AND a.labelV = 'airport' "
+    "JOIN graph_vertex b ON b.id = e.dst AND b.labelV = 'airport' WHERE e.labelE = 'route'"
+)
+SORTED_LIST_SQL = (
+    "SELECT country, coalesce(list_sort(list(CAST(elev AS VARCHAR)) FILTER (WHERE elev IS NOT NULL)), "
+    "[]::VARCHAR[]) AS elevations FROM graph_vertex WHERE labelV = 'airport' GROUP BY country"
+)
+RUN_STAMP_SQL = "SELECT shard, strftime(exported_at, '%Y-%m-%d-%H%M%S') AS stamp FROM graphml_shard"

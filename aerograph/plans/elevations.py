@@ -196,7 +196,7 @@ def airports_per_country(g: Graph) -> DataFrame:
 # Reference SQL (DuckDB dialect).  DuckDB's list() keeps NULLs, so NULL
 # elevations are filtered inside the aggregate, and its sort puts NULLs last,
 # so the ORDER BY names NULLS FIRST.
-_CONVERGING_SQL = """
+CONVERGING_FROM_SQL = """
 FROM graph_vertex a
 JOIN graph_edge e ON e.src = a.id
 JOIN graph_vertex b ON b.id = e.dst
@@ -209,7 +209,7 @@ ELEVATIONS_BY_COUNTRY_SQL = (
     "SELECT a.desc AS continent, c.code || '(' || c.desc || ')' AS country,\n"
     "  coalesce(list_sort(list(CAST(b.elev AS VARCHAR)) FILTER (WHERE b.elev IS NOT NULL)),"
     " []::VARCHAR[]) AS elevations\n"
-    + _CONVERGING_SQL
+    + CONVERGING_FROM_SQL
     + "GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"
 )
 
@@ -218,7 +218,7 @@ ELEVATIONS_BY_COUNTRY_ID_SQL = (
     "  c.code || '(' || c.desc || ')' AS country,\n"
     "  coalesce(list_sort(list(CAST(b.elev AS VARCHAR)) FILTER (WHERE b.elev IS NOT NULL)),"
     " []::VARCHAR[]) AS elevations\n"
-    + _CONVERGING_SQL
+    + CONVERGING_FROM_SQL
     + "GROUP BY 1, 2, 3, 4"
 )
 

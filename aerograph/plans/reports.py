@@ -163,3 +163,14 @@ def _reference_sql():
 
 
 ROUTES_TO_HUB_REPORT_SQL, ELEVATIONS_REPORT_SQL, AIRPORT_GRAPH_REPORT_SQL = _reference_sql()
+
+
+def rows_as_lines(df: DataFrame) -> DataFrame:
+    """Every row as one unescaped ``[v1,v2,...]`` line, NULL as ``null``."""
+    return df.select(bracket_line(*[F.col(f"`{c}`") for c in df.columns]).alias("line"))
+
+
+def write_rows_text(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a folder of text part files, one line per row; returns the lines read back."""
+    rows_as_lines(df).write.mode("errorifexists").text(folder)
+    return df.sparkSession.read.text(folder).select(F.col("value").alias("line"))

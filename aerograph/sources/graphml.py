@@ -432,18 +432,18 @@ def _sql_entries(key: str) -> str:
     return f"list_filter(data, lambda d: d.key = '{key}')"
 
 
-def _sql_int_ok(value: str, sql_type: str) -> str:
+def sql_integer_ok(value: str, sql_type: str) -> str:
     return f"(regexp_full_match({value}, '[+-]?[0-9]+') AND TRY_CAST({value} AS {sql_type}) IS NOT NULL)"
 
 
-def _sql_dec_ok(value: str) -> str:
+def sql_decimal_ok(value: str) -> str:
     pattern = DECIMAL_TEXT.strip("^$")
     return f"regexp_full_match({value}, '{pattern}')"
 
 
 def _sql_vertex_select() -> str:
     cols = ["TRY_CAST(node_id AS BIGINT) AS id"]
-    bad = ["node_id IS NULL", f"NOT {_sql_int_ok('node_id', 'BIGINT')}"]
+    bad = ["node_id IS NULL", f"NOT {sql_integer_ok('node_id', 'BIGINT')}"]
     for f in VERTEX_SCHEMA.fields:
         if f.name == "id":
             continue
@@ -455,13 +455,13 @@ def _sql_vertex_select() -> str:
             cols.append(f"TRY_CAST({last} AS INTEGER) AS \"{f.name}\"")
             bad.append(
                 f"len(list_filter(data, lambda d: d.key = '{f.name}' AND (d.value IS NULL OR NOT "
-                f"{_sql_int_ok('d.value', 'INTEGER')}))) > 0"
+                f"{sql_integer_ok('d.value', 'INTEGER')}))) > 0"
             )
         else:
             cols.append(f"TRY_CAST(trim({last}) AS DOUBLE) AS \"{f.name}\"")
             bad.append(
                 f"len(list_filter(data, lambda d: d.key = '{f.name}' AND (d.value IS NULL OR NOT "
-                f"{_sql_dec_ok('d.value')}))) > 0"
+                f"{sql_decimal_ok('d.value')}))) > 0"
             )
     return ", ".join(cols), " OR ".join(bad)
 
@@ -482,9 +482,9 @@ SELECT TRY_CAST(edge_id AS BIGINT) AS id, TRY_CAST(source AS BIGINT) AS src, TRY
        TRY_CAST({_sql_entries('dist')}[-1].value AS INTEGER) AS dist
 FROM e
 WHERE edge_id IS NOT NULL AND source IS NOT NULL AND target IS NOT NULL
-  AND {_sql_int_ok('edge_id', 'BIGINT')} AND {_sql_int_ok('source', 'BIGINT')} AND {_sql_int_ok('target', 'BIGINT')}
+  AND {sql_integer_ok('edge_id', 'BIGINT')} AND {sql_integer_ok('source', 'BIGINT')} AND {sql_integer_ok('target', 'BIGINT')}
   AND len({_sql_entries('labelE')}) > 0
-  AND len(list_filter(data, lambda d: d.key = 'dist' AND (d.value IS NULL OR NOT {_sql_int_ok('d.value', 'INTEGER')}))) = 0
+  AND len(list_filter(data, lambda d: d.key = 'dist' AND (d.value IS NULL OR NOT {sql_integer_ok('d.value', 'INTEGER')}))) = 0
 """
 
 GRAPHML_SHARD_CHECK_SQL = f"""
@@ -493,10 +493,10 @@ WITH n AS (SELECT DISTINCT ON (shard, seq) * FROM graphml_node),
      nc AS (SELECT shard, count(*) AS nodes, count(*) FILTER (WHERE {_VERTEX_BAD_SQL}) AS bad FROM n GROUP BY 1),
      ec AS (SELECT shard, count(*) AS edges, count(*) FILTER (WHERE
               edge_id IS NULL OR source IS NULL OR target IS NULL
-              OR NOT {_sql_int_ok('edge_id', 'BIGINT')} OR NOT {_sql_int_ok('source', 'BIGINT')}
-              OR NOT {_sql_int_ok('target', 'BIGINT')} OR len({_sql_entries('labelE')}) = 0
+              OR NOT {sql_integer_ok('edge_id', 'BIGINT')} OR NOT {sql_integer_ok('source', 'BIGINT')}
+              OR NOT {sql_integer_ok('target', 'BIGINT')} OR len({_sql_entries('labelE')}) = 0
               OR len(list_filter(data, lambda d: d.key = 'dist' AND (d.value IS NULL OR NOT
-                     {_sql_int_ok('d.value', 'INTEGER')}))) > 0) AS bad FROM e GROUP BY 1)
+                     {sql_integer_ok('d.value', 'INTEGER')}))) > 0) AS bad FROM e GROUP BY 1)
 SELECT s.shard, s.closed, coalesce(nc.nodes, 0) AS nodes, coalesce(ec.edges, 0) AS edges,
        coalesce(nc.bad, 0) AS bad_nodes, coalesce(ec.bad, 0) AS bad_edges,
        CASE WHEN NOT s.closed THEN 'rejected'

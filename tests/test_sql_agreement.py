@@ -68,3 +68,18 @@ REPORT_CASES = [
 def test_reports_match_sql(spark, data_root, job, sql, tables):
     folder = f"{data_root}/odd"
     assert_same(job(spark, folder).collect(), duck(folder, sql, tables))
+
+
+BLOCKS = [
+    "graph_vertices", "graph_edges", "conform_schema", "sql_views", "text_sink", "parse_numbers",
+    "filter_vertices", "match_one_hop", "match_equality", "match_coordinates", "match_projection",
+    "match_two_hop", "match_converging", "country_labels", "route_labels", "sorted_list", "run_stamp",
+]
+BLOCK_TABLES = ("graph_vertex", "graph_edge", "graphml_shard", "graphml_node", "graphml_edge")
+
+
+@pytest.mark.parametrize("name", BLOCKS)
+def test_building_blocks_match_sql(spark, data_root, name):
+    folder = f"{data_root}/odd"
+    job = getattr(jobs, name)
+    assert_same(job(spark, folder).collect(), duck(folder, getattr(jobs, f"{name.upper()}_SQL"), BLOCK_TABLES))
