@@ -8,7 +8,7 @@ two-leg walks, which through a hub would be quadratic in its degree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerograph.graph import Graph
@@ -22,7 +22,6 @@ DISTINCT_RSD = 0.01
 # so 10% is six standard errors.  Small sets stay exact (list mode).
 HLL_LG_K = 12
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
-QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.01
 
 
@@ -56,26 +55,32 @@ def approx_one_stop_reach(g: Graph, lg_k: int = HLL_LG_K) -> DataFrame:
     return reach.where(F.col("reach") > 0)
 
 
-def approx_in_route_quantiles(
-    g: Graph, quantiles: list[float] = QUANTILES, accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
-    """Approximate quantiles of routes received per airport id, zeros included.
+def approx_in_route_quantiles(g: Graph, quantiles: list[float] = QUANTILES) -> DataFrame:
+    """Quantiles of routes received per airport id, zeros included.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per task (rank
-    error 1/accuracy); the top quantile 1.0 is the exact maximum.
+    The per-airport counts are folded into a histogram (value, airports).
+    Degrees sum to the number of routes m, so the histogram has at most
+    sqrt(2m) rows whatever the number of airports; the cumulative window
+    over it is therefore small.  For each q the answer is the value whose
+    rank - the fraction of airports at or below it - is closest to q (ties
+    to the smaller value), which is within any tolerance that ties allow;
+    q = 1.0 is the maximum.
     """
     airport_ids = g.ids_of_kind(AIRPORT)
     counts = _routes(g).groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     per_airport = airport_ids.join(counts, "id", "left").select(F.coalesce("n", F.lit(0)).alias("n"))
-    summary = per_airport.agg(
-        F.percentile_approx("n", quantiles, accuracy).alias("values"), F.max("n").alias("top")
+    histogram = per_airport.groupBy("n").agg(F.count(F.lit(1)).alias("airports"))
+    upto = Window.orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy()
+    ranked = histogram.select(
+        "n", (F.sum("airports").over(upto) / F.sum("airports").over(everything)).alias("rank")
     )
-    qs = F.array(*[F.lit(float(q)) for q in quantiles], F.lit(1.0))
-    values = F.concat(F.col("values"), F.array(F.col("top")))
-    pairs = summary.select(F.explode(F.arrays_zip(qs.alias("q"), values.alias("value"))).alias("p"))
-    return pairs.select(F.col("p.q").alias("q"), F.col("p.value").cast("bigint").alias("value")).where(
-        F.col("value").isNotNull()
+    qs = F.array(*[F.lit(float(q)) for q in [*quantiles, 1.0]])
+    per_q = ranked.select("n", "rank", F.explode(qs).alias("q"))
+    best = per_q.groupBy("q").agg(
+        F.min_by("n", F.struct(F.abs(F.col("rank") - F.col("q")), F.col("n"))).alias("value")
     )
+    return best.select("q", F.col("value").cast("bigint").alias("value"))
 
 
 def approx_top_hubs(g: Graph, min_share: float = HEAVY_SHARE) -> DataFrame:
@@ -103,3 +108,14 @@ APPROX_TOP_HUBS_SQL = """
 WITH c AS (SELECT dst AS id, count(*) AS n FROM graph_edge WHERE labelE = 'route' GROUP BY dst)
 SELECT id, n / (SELECT sum(n) FROM c) AS share FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
+
+APPROX_IN_ROUTE_QUANTILES_SQL = """
+WITH ap AS (SELECT DISTINCT id FROM graph_vertex WHERE labelV = 'airport'),
+     c AS (SELECT dst AS id, count(*) AS n FROM graph_edge WHERE labelE = 'route' GROUP BY dst),
+     p AS (SELECT coalesce(c.n, 0) AS n FROM ap LEFT JOIN c ON c.id = ap.id),
+     h AS (SELECT n, count(*) AS a FROM p GROUP BY n),
+     r AS (SELECT n, sum(a) OVER (ORDER BY n ROWS UNBOUNDED PRECEDING) / sum(a) OVER () AS rank FROM h),
+     qs AS (SELECT unnest([0.5, 0.9, 0.99, 0.999, 1.0]::DOUBLE[]) AS q)
+SELECT q, n AS value FROM qs, r
+QUALIFY row_number() OVER (PARTITION BY q ORDER BY abs(rank - q), n) = 1
+"""

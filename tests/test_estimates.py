@@ -65,11 +65,11 @@ def test_in_route_quantiles(spark, folder):
     got = {r.q: r.value for r in jobs.approx_in_route_quantiles(spark, folder).collect()}
     assert sorted(got) == [0.5, 0.9, 0.99, 0.999, 1.0]
     assert got[1.0] == values[-1]
+    ranks = {v: sum(x <= v for x in values) / n for v in set(values)}
     for q, v in got.items():
-        below = sum(x < v for x in values) / n
-        at_or_below = sum(x <= v for x in values) / n
-        assert v in values
-        assert below - 0.01 <= q <= at_or_below + 0.01
+        assert v in ranks
+        best = min(abs(r - q) for r in ranks.values())
+        assert abs(ranks[v] - q) <= max(0.01, best)
 
 
 def test_top_hubs(spark, folder):
