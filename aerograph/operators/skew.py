@@ -16,6 +16,7 @@ chosen only affects balance, never the result, so a sample is enough.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +41,22 @@ def heavy_keys(
     sample = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
     if sample_fraction < 1.0:
         sample = sample.sample(fraction=sample_fraction, seed=_SEED)
-    counts = sample.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.agg(F.sum("n").alias("total")).collect()
-    total = totals[0]["total"] or 0
-    if total == 0:
-        return []
-    threshold = max(2.0, min_share * total)
-    limit = int(1.0 / min_share) + 1
-    rows = (
-        counts.where(F.col("n") >= F.lit(threshold))
-        .orderBy(F.col("n").desc())
-        .limit(limit)
-        .collect()
-    )
+    # Both small actions below read the same sampled counts; keep them once.
+    counts = sample.groupBy("k").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("n").alias("total")).collect()[0]["total"] or 0
+        if total == 0:
+            return []
+        threshold = max(2.0, min_share * total)
+        limit = int(1.0 / min_share) + 1
+        rows = (
+            counts.where(F.col("n") >= F.lit(threshold))
+            .orderBy(F.col("n").desc())
+            .limit(limit)
+            .collect()
+        )
+    finally:
+        counts.unpersist()
     return [r["k"] for r in rows]
 
 
