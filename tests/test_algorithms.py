@@ -72,3 +72,20 @@ def test_label_propagation_labels_are_nodes(spark, case):
     assert set(got.values()) <= nodes
     linked = {s for s, d, _ in legs if s != d} | {d for s, d, _ in legs if s != d}
     assert all(got[x] == x for x in nodes - linked)
+
+
+def test_hub_catchment(spark, case):
+    folder, (nodes, legs, hubs) = case
+    import duckdb
+    from collections import Counter
+
+    hops, _ = bruteforce.bfs(nodes, legs, hubs, backward=True)
+    rows = duckdb.connect().execute(
+        f"SELECT id, country FROM '{folder}/graph_vertex.parquet' WHERE labelV = 'airport'"
+    ).fetchall()
+    names = {0: "hub", 1: "direct", 2: "one_stop", 3: "two_stops"}
+    expected = Counter(
+        (country, "none" if vid not in hops else names.get(hops[vid], "more")) for vid, country in rows
+    )
+    got = {(r.country, r.bucket): r.airports for r in jobs.hub_catchment_by_country(spark, folder).collect()}
+    assert got == dict(expected)
