@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerograph.operators.skew import skew_join
 from aerograph.schema import AIRPORT, ROUTE
 
 
@@ -27,31 +28,38 @@ class Graph:
         """Keep the matching edges and every vertex."""
         return Graph(self.vertices, self.edges.where(condition))
 
-    def filter_vertices(self, condition: Column | str) -> Graph:
+    def filter_vertices(self, condition: Column | str, hot: list | None = None) -> Graph:
         """Keep the matching vertices and the edges between two kept ones.
 
         An edge survives once however many kept vertex rows share its ids:
-        the endpoint test is a semi-join, never an inner join.
+        the endpoint test is a semi-join, never an inner join on vertex rows.
+        With ``hot`` (ids holding a large share of edge ends) the test is a
+        salted join against the distinct kept ids instead, so a hub's edges
+        spread over many tasks.
         """
         kept = self.vertices.where(condition)
-        ids = kept.select(F.col("id").alias("__id"))
         edges = self.edges
-        edges = edges.join(ids, edges["src"] == ids["__id"], "left_semi")
-        edges = edges.join(ids, edges["dst"] == ids["__id"], "left_semi")
+        if hot:
+            ids = kept.select("id").distinct()
+            edges = skew_join(edges, ids.select(F.col("id").alias("src")), "src", "src", hot=hot)
+            edges = skew_join(edges, ids.select(F.col("id").alias("dst")), "dst", "dst", hot=hot)
+        else:
+            ids = kept.select(F.col("id").alias("__id"))
+            edges = edges.join(ids, edges["src"] == ids["__id"], "left_semi")
+            edges = edges.join(ids, edges["dst"] == ids["__id"], "left_semi")
         return Graph(kept, edges.select(*self.edges.columns))
 
     def ids_of_kind(self, kind: str) -> DataFrame:
         """Distinct ids having at least one vertex row with ``labelV == kind``."""
         return self.vertices.where(F.col("labelV") == kind).select("id").distinct()
 
-    def route_legs(self) -> DataFrame:
+    def route_legs(self, hot: list | None = None) -> DataFrame:
         """Route rows whose two ends are airport ids: the airport route network.
 
         Repeated rows and parallel edges stay as separate legs.
         """
-        return self.filter_vertices(F.col("labelV") == AIRPORT).edges.where(
-            F.col("labelE") == ROUTE
-        )
+        routes = self.filter_edges(F.col("labelE") == ROUTE)
+        return routes.filter_vertices(F.col("labelV") == AIRPORT, hot=hot).edges
 
     # -- degrees -----------------------------------------------------------
     def degrees(self) -> DataFrame:

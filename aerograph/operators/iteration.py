@@ -40,11 +40,17 @@ class RouteNetwork:
     def __init__(self, g: Graph):
         self.graph = g
         self.nodes = g.ids_of_kind(AIRPORT)
-        self.legs = g.route_legs()
+        self._legs: DataFrame | None = None
         self._pairs: DataFrame | None = None
         self._undirected: DataFrame | None = None
         self._hot: list | None = None
 
+    @property
+    def legs(self) -> DataFrame:
+        if self._legs is None:
+            self._legs = self.graph.route_legs(hot=self.hot)
+        return self._legs
+
     @property
     def pairs(self) -> DataFrame:
         """(src, dst, copies) per ordered pair of nodes joined by legs.

@@ -32,7 +32,8 @@ def route_subgraph(g: Graph) -> DataFrame:
 
 def airport_subgraph_edges(g: Graph) -> DataFrame:
     """Edges, any label, between two airport ids; repeated rows kept."""
-    return g.filter_vertices(F.col("labelV") == AIRPORT).edges.select(*EDGE_COLUMNS)
+    hot = heavy_keys(g.edges.select(F.explode(F.array("src", "dst")).alias("id")), "id")
+    return g.filter_vertices(F.col("labelV") == AIRPORT, hot=hot).edges.select(*EDGE_COLUMNS)
 
 
 def edges_with_endpoints(g: Graph) -> DataFrame:
@@ -146,8 +147,9 @@ def top_hubs(g: Graph, k: int = TOP_HUBS_K) -> DataFrame:
 
 def two_hop_walk_counts(g: Graph) -> DataFrame:
     """Per airport id, the two-leg walks starting there: sum of out-legs of each next stop."""
-    legs = g.route_legs()
-    hot = heavy_keys(legs.select(F.explode(F.array("src", "dst")).alias("id")), "id")
+    routes = _routes(g)
+    hot = heavy_keys(routes.select(F.explode(F.array("src", "dst")).alias("id")), "id")
+    legs = g.route_legs(hot=hot)
     pairs = legs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
     out_legs = legs.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("next_legs"))
     walks = (
