@@ -127,3 +127,23 @@ def _reach(edges: DataFrame, seeds: DataFrame, hot: list) -> DataFrame:
             return reached
         reached = cut(reached.unionByName(fresh))
         frontier = fresh
+
+
+# Reference SQL (DuckDB dialect): smallest-id propagation as a keyed recursive
+# CTE; each round keeps only the nodes whose label dropped.
+WEAKLY_CONNECTED_COMPONENTS_SQL = """
+WITH RECURSIVE
+nodes AS (SELECT DISTINCT id FROM graph_vertex WHERE labelV = 'airport'),
+legs AS (SELECT src, dst FROM graph_edge WHERE labelE = 'route' AND src <> dst
+         AND src IN (SELECT id FROM nodes) AND dst IN (SELECT id FROM nodes)),
+und AS (SELECT src AS a, dst AS b FROM legs UNION SELECT dst, src FROM legs),
+cc(id, component) USING KEY (id) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT u.b, min(c.component) FROM cc c JOIN und u ON u.a = c.id
+  JOIN recurring.cc r ON r.id = u.b
+  GROUP BY u.b, r.component
+  HAVING min(c.component) < r.component
+)
+SELECT id, component FROM cc
+"""

@@ -163,3 +163,66 @@ WITH nodes AS (SELECT DISTINCT id FROM graph_vertex WHERE labelV = 'airport'),
 SELECT ids.id, coalesce(w1.n, 0) AS walks1, coalesce(w2.n, 0) AS walks2, coalesce(w3.n, 0) AS walks3
 FROM ids LEFT JOIN w1 ON w1.id = ids.id LEFT JOIN w2 ON w2.id = ids.id LEFT JOIN w3 ON w3.id = ids.id
 """
+
+# Searches as keyed recursive CTEs: each round adds only ids not yet reached
+# (or, for distances, ids whose distance improves).
+_NETWORK_SQL = """
+nodes AS (SELECT DISTINCT id FROM graph_vertex WHERE labelV = 'airport'),
+legs AS (SELECT src, dst, dist FROM graph_edge WHERE labelE = 'route'
+         AND src IN (SELECT id FROM nodes) AND dst IN (SELECT id FROM nodes)),
+pairs AS (SELECT src, dst, count(*) AS copies FROM legs GROUP BY ALL),
+hubs AS (SELECT DISTINCT id FROM graph_vertex WHERE labelV = 'airport' AND code = 'SEA')
+"""
+
+_BACKWARD_SEARCH_SQL = """,
+bfs(id, hops, paths) USING KEY (id) AS (
+  SELECT id, 0, CAST(1 AS BIGINT) FROM hubs
+  UNION
+  SELECT p.src, min(b.hops) + 1, sum(b.paths * p.copies)
+  FROM bfs b JOIN pairs p ON p.dst = b.id
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.id = p.src)
+  GROUP BY p.src
+)
+"""
+
+MIN_STOPS_TO_HUB_SQL = (
+    "WITH RECURSIVE " + _NETWORK_SQL + _BACKWARD_SEARCH_SQL
+    + "SELECT id, CAST(hops AS INTEGER) AS hops, paths FROM bfs"
+)
+
+HOPS_FROM_HUB_SQL = "WITH RECURSIVE " + _NETWORK_SQL + """,
+bfs(id, hops) USING KEY (id) AS (
+  SELECT id, 0 FROM hubs
+  UNION
+  SELECT p.dst, min(b.hops) + 1
+  FROM bfs b JOIN pairs p ON p.src = b.id
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.bfs r WHERE r.id = p.dst)
+  GROUP BY p.dst
+)
+SELECT id, CAST(hops AS INTEGER) AS hops FROM bfs
+"""
+
+HUB_CATCHMENT_BY_COUNTRY_SQL = (
+    "WITH RECURSIVE " + _NETWORK_SQL + _BACKWARD_SEARCH_SQL
+    + """
+SELECT v.country, CASE WHEN b.hops IS NULL THEN 'none' WHEN b.hops = 0 THEN 'hub'
+         WHEN b.hops = 1 THEN 'direct' WHEN b.hops = 2 THEN 'one_stop'
+         WHEN b.hops = 3 THEN 'two_stops' ELSE 'more' END AS bucket,
+       count(*) AS airports
+FROM graph_vertex v LEFT JOIN bfs b ON b.id = v.id
+WHERE v.labelV = 'airport'
+GROUP BY 1, 2
+"""
+)
+
+SHORTEST_DISTANCE_TO_HUB_SQL = "WITH RECURSIVE " + _NETWORK_SQL + """,
+w AS (SELECT src, dst, min(dist) AS d FROM legs WHERE dist IS NOT NULL AND dist >= 0 GROUP BY ALL),
+sp(id, miles) USING KEY (id) AS (
+  SELECT id, CAST(0 AS BIGINT) FROM hubs
+  UNION
+  SELECT w.src, min(b.miles + w.d) FROM sp b JOIN w ON w.dst = b.id
+  GROUP BY w.src
+  HAVING NOT EXISTS (SELECT 1 FROM recurring.sp r WHERE r.id = w.src AND r.miles <= min(b.miles + w.d))
+)
+SELECT id, miles FROM sp
+"""
