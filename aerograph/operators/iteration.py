@@ -92,3 +92,4 @@ class RouteNetwork:
             both = simple.unionByName(simple.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             self._undirected = cut(both.distinct().select(F.col("src").alias("a"), F.col("dst").alias("b")))
         return self._undirected
+

@@ -60,14 +60,22 @@ def heavy_keys(
     return [r["k"] for r in rows]
 
 
-def _salt(df: DataFrame, key: str, hot: list, buckets: int) -> Column:
+SALT = "__salt"
+
+
+def replica_salts(key: str, hot: list, buckets: int) -> Column:
+    """Salts a row of the replicated side joins: all buckets for hot keys, else 0."""
+    return F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+
+
+def salt_column(df: DataFrame, key: str, hot: list, buckets: int) -> Column:
     """Deterministic salt: a hash of the whole row for hot keys, else 0.
 
     A hash, not a random number, so a recomputed task after an executor loss
     puts every row in the same bucket as the first attempt.
     """
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+    return F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0))
 
 
 def skew_join(
@@ -98,12 +106,9 @@ def skew_join(
             return big.join(small, on=big_key, how=how)
         return big.join(small, big[big_key] == small[small_key], how)
 
-    salt_col = "__salt"
-    big_salted = big.withColumn(salt_col, _salt(big, big_key, hot, buckets))
-    replicas = F.when(
-        F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))
-    ).otherwise(F.array(F.lit(0)))
-    small_salted = small.withColumn(salt_col, F.explode(replicas))
+    salt_col = SALT
+    big_salted = big.withColumn(salt_col, salt_column(big, big_key, hot, buckets))
+    small_salted = small.withColumn(salt_col, F.explode(replica_salts(small_key, hot, buckets)))
     if same_name:
         joined = big_salted.join(small_salted, on=[big_key, salt_col], how=how)
     else:
