@@ -618,3 +618,20 @@ SORTED_LIST_SQL = (
     "[]::VARCHAR[]) AS elevations FROM graph_vertex WHERE labelV = 'airport' GROUP BY country"
 )
 RUN_STAMP_SQL = "SELECT shard, strftime(exported_at, '%Y-%m-%d-%H%M%S') AS stamp FROM graphml_shard"
+
+
+def _widened_column_sql(name: str, dtype) -> str:
+    entries = f"list_filter(data, lambda d: d.key = '{name}')"
+    last = f"{entries}[-1].value"
+    if dtype == "string":
+        return f"CASE WHEN len({entries}) > 0 THEN coalesce({last}, '') END AS \"{name}\""
+    if dtype == "int":
+        return f"CASE WHEN {graphml.sql_integer_ok(last, 'INTEGER')} THEN TRY_CAST({last} AS INTEGER) END AS \"{name}\""
+    return f"CASE WHEN {graphml.sql_decimal_ok(last)} THEN TRY_CAST(trim({last}) AS DOUBLE) END AS \"{name}\""
+
+
+WIDEN_PROPERTIES_SQL = (
+    "SELECT shard, seq, node_id, "
+    + ", ".join(_widened_column_sql(name, dtype) for name, dtype in graphml.NODE_KEY_TYPES.items())
+    + " FROM graphml_node"
+)

@@ -76,7 +76,7 @@ def test_reports_match_sql(spark, data_root, job, sql, tables):
 
 
 BLOCKS = [
-    "graph_vertices", "graph_edges", "conform_schema", "sql_views", "text_sink", "parse_numbers",
+    "graph_vertices", "graph_edges", "conform_schema", "sql_views", "text_sink", "parse_numbers", "widen_properties",
     "filter_vertices", "match_one_hop", "match_equality", "match_coordinates", "match_projection",
     "match_two_hop", "match_converging", "country_labels", "route_labels", "sorted_list", "run_stamp",
 ]
