@@ -135,3 +135,47 @@ def route_distance_check(
         F.round("gc").cast("int").alias("great_circle_miles"),
         F.round(deviation / F.greatest(F.col("gc"), F.lit(1.0)), 4).alias("relative_deviation"),
     )
+
+
+# Reference SQL (DuckDB dialect): the same coordinates, haversine distance and
+# least-squares fit from the same five sums.
+_GEOMETRY_SQL = f"""
+usable AS (
+  SELECT id, lat, lon,
+         (lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+          AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) AS ok
+  FROM graph_vertex WHERE labelV = 'airport'),
+coords AS (
+  SELECT id, min(lat) AS lat, min(lon) AS lon FROM usable GROUP BY id
+  HAVING bool_and(ok) AND min(lat) = max(lat) AND min(lon) = max(lon)),
+routes AS (SELECT DISTINCT id, src, dst, dist FROM graph_edge WHERE labelE = 'route'),
+geo AS (
+  SELECT r.id, r.src, r.dst, r.dist,
+         2 * {EARTH_RADIUS_MILES} * asin(least(1.0, sqrt(
+           pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)
+         ))) AS gc
+  FROM routes r JOIN coords a ON a.id = r.src JOIN coords b ON b.id = r.dst)
+"""
+
+ROUTE_DISTANCE_CHECK_SQL = (
+    "WITH " + _GEOMETRY_SQL
+    + f"""
+SELECT id, src, dst, dist, CAST(round(gc) AS INTEGER) AS great_circle_miles,
+       round((dist - gc) / greatest(gc, 1.0), 4) AS relative_deviation
+FROM geo
+WHERE dist IS NOT NULL AND abs(dist - gc) > {DEVIATION_TOLERANCE} * gc AND abs(dist - gc) > {DEVIATION_SLACK_MILES}
+"""
+)
+
+MISSING_DISTANCE_MODEL_SQL = (
+    "WITH " + _GEOMETRY_SQL
+    + """,
+s AS (SELECT count(*) AS n, sum(gc) AS sx, sum(dist) AS sy, sum(gc * gc) AS sxx, sum(gc * dist) AS sxy
+      FROM geo WHERE dist IS NOT NULL),
+fit AS (SELECT (n * sxy - sx * sy) / (n * sxx - sx * sx) AS b,
+               (sy - (n * sxy - sx * sy) / (n * sxx - sx * sx) * sx) / n AS a FROM s)
+SELECT DISTINCT g.id, g.src, g.dst, CAST(round(fit.a + fit.b * g.gc) AS INTEGER) AS predicted_dist
+FROM geo g, fit WHERE g.dist IS NULL
+"""
+)

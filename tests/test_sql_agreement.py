@@ -3,7 +3,7 @@
 import pytest
 
 from aerograph import jobs
-from aerograph.plans import components, elevations, network, quality, ranking, reports, routes, traversal
+from aerograph.plans import components, distances, elevations, network, quality, ranking, reports, routes, traversal
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     (jobs.country_property_mismatch, quality.COUNTRY_PROPERTY_MISMATCH_SQL),
     (jobs.elevation_outliers_by_country, quality.ELEVATION_OUTLIERS_BY_COUNTRY_SQL),
     (jobs.walks_to_hub_by_length, traversal.WALKS_TO_HUB_BY_LENGTH_SQL),
+    (jobs.route_distance_check, distances.ROUTE_DISTANCE_CHECK_SQL),
+    (jobs.missing_distance_model, distances.MISSING_DISTANCE_MODEL_SQL),
     (jobs.min_stops_to_hub, traversal.MIN_STOPS_TO_HUB_SQL),
     (jobs.hops_from_hub, traversal.HOPS_FROM_HUB_SQL),
     (jobs.hub_catchment_by_country, traversal.HUB_CATCHMENT_BY_COUNTRY_SQL),
