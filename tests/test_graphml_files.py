@@ -1,12 +1,10 @@
 """GraphML files: the sample document, export round trips and the upsert merge."""
 
 import os
-from collections import Counter
 
 import pytest
 
 from aerograph import jobs
-from aerograph.graph import Graph
 from aerograph.plans import upsert
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
 from aerograph.sources import graphml, graphml_writer

@@ -5,9 +5,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from aerograph.graph import Graph
 from aerograph.plans import reports
 from tests.small_graph import small_graph
 
