@@ -359,7 +359,8 @@ def read_xml_elements(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read ``node`` or ``edge`` elements of GraphML files into element rows.
 
     Uses Spark's XML source with an explicit all-text schema, padding kept and
-    malformed records failing the job.  ``shard`` is the file name; ``seq`` is
+    malformed records failing the job.  ``shard`` is the file's full path (base
+    names can repeat across folders); ``seq`` is
     NULL because the reader does not expose an element's position, so repeats
     are not removed for files read this way.
     """
@@ -378,7 +379,7 @@ def read_xml_elements(spark: SparkSession, path: str, kind: str) -> DataFrame:
         F.coalesce(F.col("data"), F.array().cast(schema["data"].dataType)),
         lambda d: F.struct(d["_key"].alias("key"), d["_VALUE"].alias("value")),
     )
-    shard = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    shard = F.input_file_name()
     if kind == "node":
         return raw.select(shard.alias("shard"), F.lit(None).cast("int").alias("seq"),
                           F.col("_id").alias("node_id"), data.alias("data"))

@@ -42,7 +42,7 @@ def test_sample_document(spark, scratch_dir):
         fh.write(SAMPLE)
     nodes = graphml.read_xml_elements(spark, path, "node")
     edges = graphml.read_xml_elements(spark, path, "edge")
-    shards = _shards_for(spark, ["sample.graphml"])
+    shards = _shards_for(spark, [r.shard for r in nodes.select("shard").distinct().collect()])
     v = graphml.typed_vertices(graphml.load_vertices(shards, nodes, dedupe=False))
     rows = {r.id: r for r in v.collect()}
     assert set(rows) == {1, 2, 3}
