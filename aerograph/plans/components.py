@@ -15,6 +15,9 @@ from aerograph.operators.iteration import RouteNetwork, cut, is_empty
 from aerograph.operators.skew import skew_join
 
 
+LABEL_CUT_EVERY = 3
+
+
 def propagate_min(
     edges: DataFrame, labels: DataFrame, hot: list, frontier: DataFrame | None = None
 ) -> DataFrame:
@@ -25,7 +28,9 @@ def propagate_min(
     """
     labels = cut(labels)
     frontier = labels if frontier is None else frontier
+    rounds = 0
     while True:
+        rounds += 1
         step = skew_join(
             edges, frontier.select(F.col("id").alias("a"), F.col("label").alias("offer")), "a", "a", hot=hot
         )
@@ -35,11 +40,13 @@ def propagate_min(
         )
         if is_empty(improved):
             return labels
-        labels = cut(
-            labels.join(improved.withColumnRenamed("label", "better"), "id", "left").select(
-                "id", F.coalesce("better", "label").alias("label")
-            )
+        labels = labels.join(improved.withColumnRenamed("label", "better"), "id", "left").select(
+            "id", F.coalesce("better", "label").alias("label")
         )
+        # The changed labels are checkpointed every round; the whole label
+        # table only every few rounds, which bounds its lineage.
+        if rounds % LABEL_CUT_EVERY == 0:
+            labels = cut(labels)
         frontier = improved
 
 
