@@ -6,6 +6,8 @@ helpers only read settings from it and fill in the few that must be present.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects.  AQE re-plans joins at run time: it turns a join
@@ -30,7 +32,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the one
     set on the context).  Iterative jobs cut their lineage there so that a lost
-    executor costs one iteration, not the whole chain.
+    executor costs one iteration, not the whole chain.  Without a setting, a local
+    session gets a temporary folder; a cluster, whose machines would not share
+    one, is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +44,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="aerograph-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared filesystem path"
     )
