@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 END_OF_TEXT = 1
-MAX_CACHED = 1_000_000
+MAX_CACHED = 800_000
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -22,7 +22,8 @@ class WordEncoder:
     """Encodes texts word by word.
 
     This is right for vocabularies that drop white space and never merge across
-    it: a text's ids are then those of its words, one after the other.
+    it: a text's ids are then those of its words, one after the other.  The
+    vocabulary must also ignore case.
     """
 
     def __init__(self, path: str):
@@ -30,21 +31,41 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Adds words to ``known``.  Those that differ in case or closing marks share the work."""
+        parts = [_core_and_marks(word) for word in words]
+        new = list({part for both in parts for part in both if part and part not in self.known})
+        for at in range(0, len(new), 20_000):
+            some = new[at : at + 20_000]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+        self.known.update((w, self.known[core] + self.known.get(marks, b"")) for w, (core, marks) in zip(words, parts))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; none for a null text."""
         words = [(text or "").encode("utf-8", "replace").split() for text in texts]
-        new = list({w for some in words for w in some if w not in self.known})
-        if len(self.known) + len(new) > MAX_CACHED:
-            self.known.clear()
-            new = list({w for some in words for w in some})
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, encoded))
         known = self.known
+        new = {w for some in words for w in some if w not in known}
+        if len(known) + len(new) > MAX_CACHED:
+            known.clear()
+            new = {w for some in words for w in some}
+        self._learn(list(new))
         return [b"".join([known[w] for w in some]) for some in words]
 
 
+def _core_and_marks(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case and the marks that close it, or the word as it is.
+
+    Only marks after an ASCII letter are cut off, where the vocabulary splits
+    too; a word with ``<`` may spell a special token and stays whole.
+    """
+    if b"<" in word:
+        return word, b""
+    lower = word.lower()
+    core = lower.rstrip(b".,;:!?")
+    return (core, lower[len(core) :]) if core[-1:].isalpha() else (lower, b"")
+
+
 def encoder(path: str) -> WordEncoder:
     """This process's encoder for a vocabulary file."""
     if path not in _encoders:
