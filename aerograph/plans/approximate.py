@@ -16,8 +16,6 @@ from aerograph.operators.iteration import RouteNetwork, cut
 from aerograph.operators.skew import skew_join
 from aerograph.schema import AIRPORT, ROUTE
 
-# Relative standard deviation asked of approx_count_distinct.
-DISTINCT_RSD = 0.01
 # log2 of the number of HLL buckets: relative error about 1.04 / sqrt(2**12) = 1.6%,
 # so 10% is six standard errors.  Small sets stay exact (list mode).
 HLL_LG_K = 12
@@ -29,10 +27,10 @@ def _routes(g: Graph) -> DataFrame:
     return g.edges.where(F.col("labelE") == ROUTE)
 
 
-def approx_distinct_destinations(g: Graph, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_destinations(g: Graph, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per route origin: estimated number of distinct destinations."""
     return _routes(g).groupBy(F.col("src").alias("id")).agg(
-        F.approx_count_distinct("dst", rsd=rsd).cast("bigint").alias("destinations")
+        F.hll_sketch_estimate(F.hll_sketch_agg("dst", lg_k)).cast("bigint").alias("destinations")
     )
 
 

@@ -115,6 +115,8 @@ def strongly_connected_components(g: Graph, max_trim_rounds: int = 8) -> DataFra
         members = cut(_reach(same, roots, net.hot))
         assigned.append(members.select("id", F.col("label").alias("component")))
         remaining = cut(remaining.join(members.select("id"), "id", "left_anti"))
+    if not assigned:  # no nodes
+        return net.nodes.select("id", F.col("id").alias("component"))
     out = assigned[0]
     for part in assigned[1:]:
         out = out.unionByName(part)

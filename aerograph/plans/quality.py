@@ -327,7 +327,7 @@ def elevation_outliers_by_country(g: Graph, fence: float = OUTLIER_FENCE) -> Dat
     )
     hot = heavy_keys(rows, "ckey")
     joined = skew_join(rows, quart, "ckey", "ckey", hot=hot)
-    iqr = F.col("q3") - F.col("q1")
+    iqr = F.col("q3").cast("bigint") - F.col("q1")  # differences and fences may exceed an int
     outlier = (F.col("elev") < F.col("q1") - fence * iqr) | (F.col("elev") > F.col("q3") + fence * iqr)
     return joined.where(outlier).select(
         "id", "country", "elev", F.col("q1").cast("int").alias("q1"), F.col("q3").cast("int").alias("q3")

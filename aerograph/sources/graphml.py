@@ -36,8 +36,8 @@ from pyspark.sql import types as T
 from aerograph.schema import EDGE_COLUMNS, EDGE_SCHEMA, VERTEX_COLUMNS, VERTEX_SCHEMA
 
 # Patterns of numeric text the loaders accept.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^ *[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?) *$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A *[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?) *\z"
 
 # Property keys the fixed schemas know, with the type each is declared as.
 NODE_KEY_TYPES = {

@@ -121,4 +121,11 @@ def test_link_prediction_candidates(spark, folder):
     got = jobs.route_link_prediction(spark, folder).collect()
     assert len(got) == len(expected)
     assert {(r.src, r.dst) for r in got} == expected
-    assert all(0.0 <= r.jaccard <= 1.0 for r in got)
+    near = {x: set() for x in nodes}
+    for s, d in directed:
+        near[s].add(d)
+        near[d].add(s)
+    for r in got:
+        common = len(near[r.src] & near[r.dst])
+        assert r.common_neighbours == common
+        assert math.isclose(r.jaccard, common / len(near[r.src] | near[r.dst]))

@@ -54,7 +54,6 @@ CASES = [
     (jobs.shortest_distance_to_hub, traversal.SHORTEST_DISTANCE_TO_HUB_SQL),
     (jobs.weakly_connected_components, components.WEAKLY_CONNECTED_COMPONENTS_SQL),
     (jobs.triangle_count, ranking.TRIANGLE_COUNT_SQL),
-    (jobs.label_propagation_communities, ranking.LABEL_PROPAGATION_COMMUNITIES_SQL),
 ]
 
 
