@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -71,33 +72,33 @@ def write_shards(docs: DataFrame, path: str, text: str = "text", tokenizer: str
     """Writes all texts to the new folder ``path``; returns the number of sequences.
 
     Shard k is the one file in ``path/shard=k`` and holds places k * RECORDS_PER_SHARD
-    and on.  A null text counts as empty.  Texts are encoded twice, once to count
-    each partition's sequences: that costs less than storing all ids in between.
+    and on.  A null text counts as empty.  The sequences are first written in reading
+    order to the new folder ``path-ids``, since a place depends on how many there are;
+    that folder is not needed afterwards.
     """
-    chosen = docs.select(F.col(text).alias("text"))
-    vocabulary = tokenizer
+    chosen, spark = docs.select(F.col(text).alias("text")), docs.sparkSession
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(len(rows) for rows in _sequences(batches, vocabulary or default_tokenizer()))
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [n]})
-
-    counts = {row["part"]: row["n"] for row in chosen.mapInArrow(count, "part bigint, n bigint").collect()}
-    n_sequences = sum(counts.values())
-    first, starts = 0, {}
-    for part in sorted(counts):
-        starts[part], first = first, first + counts[part]
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
-        for rows in _sequences(batches, vocabulary or default_tokenizer()):
-            numbers = np.arange(done, done + len(rows)) + starts.get(part, 0)
+        for rows in _sequences(batches, tokenizer or default_tokenizer()):
+            numbers = np.arange(done, done + len(rows))
             done += len(rows)
-            places = training_place(numbers, n_sequences, key)
-            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array([r.tobytes() for r in rows], pa.binary())], names=["place", "ids"])
-        if done != counts.get(part, 0):
-            raise RuntimeError(f"partition {part} has {done} sequences but had {counts.get(part, 0)}: the input changed")
+            ids = pa.array([r.tobytes() for r in rows], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), part)), pa.array(numbers), ids], names=["part", "number", "ids"])
+
+    stored = f"{path.rstrip('/')}-ids"
+    chosen.mapInArrow(read, "part bigint, number bigint, ids binary").write.option("compression", "zstd").parquet(stored)
+    sequences = spark.read.schema("part bigint, number bigint, ids binary").parquet(stored)
+    counts = {row["part"]: row["count"] for row in sequences.groupBy("part").count().collect()}
+    n_sequences, starts = 0, {}
+    for part in sorted(counts):
+        starts[part], n_sequences = n_sequences, n_sequences + counts[part]
+
+    @F.pandas_udf("bigint")
+    def place(parts: pd.Series, numbers: pd.Series) -> pd.Series:
+        return pd.Series(training_place((parts.map(starts) + numbers).to_numpy(), n_sequences, key))
 
-    placed = chosen.mapInArrow(place, "place bigint, ids binary")
+    placed = sequences.select(place("part", "number").alias("place"), "ids")
     shard = F.floor(F.col("place") / RECORDS_PER_SHARD).cast("int")
     (
         placed.withColumn("shard", shard)
