@@ -19,9 +19,12 @@ from aerograph.functions.labels import run_stamp as stamp_column
 from aerograph.operators.skew import skew_join
 from aerograph.plans import (
     approximate,
+    backbone,
+    cleaning,
     components,
     distances,
     elevations,
+    nearest,
     network,
     prediction,
     quality,
@@ -37,6 +40,7 @@ from aerograph.sources import graphml, graphml_writer
 from aerograph.sources.tables import (
     EDGE_ELEMENT_TABLE,
     EDGE_TABLE,
+    FILE_TABLE,
     NODE_TABLE,
     SHARD_TABLE,
     read_graph,
@@ -310,6 +314,20 @@ def airport_graph_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def airport_graph_report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The elements that the whole run finds invalid, with the fields at fault."""
+    prefix, run_time = _report_prefix(spark, "airport_graph_report"), datetime.now(timezone.utc)
+    reports.airport_graph_report(spark, *_graphml_tables(spark, folder), prefix, run_time)
+    return reports.quarantined_elements(spark, f"{prefix}{reports.stamp(run_time)}-graph")
+
+
+def graphml_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from the text of GraphML files: degrees, b1 and b2, as lines."""
+    return reports.graphml_file_report(
+        read_table(spark, folder, FILE_TABLE), _report_prefix(spark, "graphml_file_report"), datetime.now(timezone.utc)
+    )
+
+
 # -- graph algorithms over the airport route network ------------------------------
 def min_stops_to_hub(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest route legs to SEA and the number of shortest walks, per airport."""
@@ -361,6 +379,16 @@ def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.triangle_count(read_graph(spark, folder))
 
 
+def route_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest set of routes that keeps connected airports connected."""
+    return backbone.route_backbone(read_graph(spark, folder))
+
+
+def nearest_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The three nearest other airports of every airport."""
+    return nearest.nearest_airports(read_graph(spark, folder))
+
+
 # -- estimates and models -------------------------------------------------------
 def approx_distinct_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct destinations per route origin."""
@@ -410,6 +438,16 @@ def graph_upsert_from_graphml(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{target}/graph_vertex")
 
 
+def graph_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the GraphML export would add or change, per vertex and edge id."""
+    return upsert.change_report(read_graph(spark, folder), upsert.exported_graph(*_graphml_tables(spark, folder)))
+
+
+def clean_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a cleaned copy of the typed graph and return its vertices and edges."""
+    return cleaning.as_elements(cleaning.write_clean_graph(spark, read_graph(spark, folder), _run_folder(spark, "clean_graph")))
+
+
 def graphml_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed graph as GraphML files and read them back.
 

@@ -25,13 +25,15 @@ DEVIATION_TOLERANCE = 0.10
 DEVIATION_SLACK_MILES = 25.0
 
 
-def great_circle_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def great_circle_miles(
+    lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_MILES
+) -> Column:
     """Haversine distance in miles between two points given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
 def airport_coordinates(g: Graph) -> DataFrame:

@@ -10,7 +10,6 @@ ever overwritten.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,7 @@ from aerograph.operators.ordering import number_sorted_rows
 from aerograph.plans.elevations import elevations_by_country
 from aerograph.plans.routes import HUB_CODE, routes_to
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
-from aerograph.sources import graphml
-
-log = logging.getLogger(__name__)
+from aerograph.sources import graphml, graphml_text
 
 ROUTES_SUFFIX = "-b1.txt"
 ELEVATIONS_SUFFIX = "-b2.txt"
@@ -87,9 +84,9 @@ def elevations_report(g: Graph, prefix: str, run_time: datetime) -> DataFrame:
 
 
 def _show(df: DataFrame, title: str) -> None:
-    """Log a bounded preview of a table, as the run prints it."""
-    rows = df.limit(PREVIEW_ROWS).collect()
-    log.info("%s: %s", title, [tuple(r) for r in rows])
+    """Print the first rows of a table."""
+    print(title)
+    df.show(PREVIEW_ROWS)
 
 
 def airport_graph_report(
@@ -129,6 +126,38 @@ def airport_graph_report(
     return b1.unionByName(b2)
 
 
+def quarantined_elements(spark: SparkSession, load_folder: str) -> DataFrame:
+    """(element, shard, seq, reason) of the invalid elements that a run left beside its tables.
+
+    ``reason`` names the fields at fault.
+    """
+    kinds = {"node": ("vertices", VERTEX_COLUMNS), "edge": ("edges", EDGE_COLUMNS)}
+    nodes, edges = [
+        graphml.read_written(spark, f"{load_folder}/{table}", columns)[1].select(F.lit(kind).alias("element"), "shard", "seq", "reason")
+        for kind, (table, columns) in kinds.items()
+    ]
+    return nodes.unionByName(edges)
+
+
+def graphml_file_report(files: DataFrame, prefix: str, run_time: datetime, destination: str = HUB_CODE) -> DataFrame:
+    """The whole run from GraphML files given as (shard, content) rows.
+
+    Files that aren't well-formed are rejected whole and listed in
+    ``<prefix><stamp>-rejected``; the parsed elements stay in
+    ``<prefix><stamp>-elements``.  Returns (output, line): the lines of both
+    reports and one ``[id,count]`` line per row of the three degree tables.
+    """
+    spark, run = files.sparkSession, prefix + stamp(run_time)
+    graphml_text.parse_files(files).write.mode("errorifexists").parquet(f"{run}-elements")
+    shards, nodes, edges = graphml_text.element_tables(files, spark.read.parquet(f"{run}-elements"))
+    shards.where("NOT closed").select("shard").write.mode("errorifexists").parquet(f"{run}-rejected")
+    lines = airport_graph_report(spark, shards, nodes, edges, prefix, run_time, destination)
+    loaded, _ = graphml.read_written(spark, f"{run}-graph/edges", EDGE_COLUMNS)
+    ends = Graph(loaded, loaded)
+    for output, table in (("degree", ends.degrees()), ("in_degree", ends.in_degrees()), ("out_degree", ends.out_degrees())):
+        lines = lines.unionByName(rows_as_lines(table).select(F.lit(output).alias("output"), "line"))
+    return lines
+
 
 # Reference SQL (DuckDB dialect) over graph_vertex and graph_edge.
 def _routes_lines_sql(routes_sql: str) -> str:

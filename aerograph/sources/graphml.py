@@ -20,7 +20,7 @@ Rules:
   Infinity, with surrounding spaces allowed;
 * an element whose id is missing or malformed, or any of whose numeric
   entries (not only the last) is missing or malformed, goes to quarantine
-  with its shard, seq and the reason instead of the typed table;
+  with its shard, seq and the fields at fault instead of the typed table;
 * an edge without a ``labelE`` entry is quarantined too, since ``labelE`` is
   required; edges stay directed whatever ``edgedefault`` says.
 """
@@ -158,11 +158,10 @@ def widen_properties(scanned: Column, schema: T.StructType, skip: tuple[str, ...
     return cols
 
 
-def _first_reason(checks: list[tuple[Column, str]]) -> Column:
-    reason = F.lit(None).cast("string")
-    for failed, text in reversed(checks):
-        reason = F.when(failed, F.lit(text)).otherwise(reason)
-    return reason
+def _fields_at_fault(faults: dict[str, Column]) -> Column:
+    """The names of the fields at fault, in order and joined by commas; NULL if there are none."""
+    names = F.array(*[F.when(faults[name], F.lit(name)) for name in sorted(faults)])
+    return F.nullif(F.array_join(names, ","), F.lit(""))
 
 
 # -- element selection -----------------------------------------------------------
@@ -186,16 +185,14 @@ def check_nodes(nodes: DataFrame) -> Checked:
     scanned = nodes.select("shard", "seq", "node_id", scan_properties(fields).alias("p"))
     p = F.col("p")
     node_id = F.col("node_id")
-    checks = [(node_id.isNull(), "missing id"), (parse_integer(node_id, "bigint").isNull(), "bad id")]
-    for f in fields:
-        if _is_numeric(f.dataType):
-            checks.append((p[f"{f.name}__bad"], f"bad {f.name}"))
+    faults = {f.name: p[f"{f.name}__bad"] for f in fields if _is_numeric(f.dataType)}
+    faults["node_id"] = parse_integer(node_id, "bigint").isNull()
     typed = scanned.select(
         "shard",
         "seq",
         parse_integer(node_id, "bigint").alias("id"),
         *widen_properties(p, VERTEX_SCHEMA, skip=("id",)),
-        _first_reason(checks).alias("reason"),
+        _fields_at_fault(faults).alias("reason"),
     )
     return Checked(typed.select("shard", "seq", *VERTEX_COLUMNS, "reason"))
 
@@ -209,12 +206,8 @@ def check_edges(edges: DataFrame) -> Checked:
         "shard", "seq", "edge_id", "source", "target", scan_properties(_EDGE_PROPERTY_FIELDS).alias("p")
     )
     p = F.col("p")
-    checks = []
-    for attr in ("edge_id", "source", "target"):
-        checks.append((F.col(attr).isNull(), f"missing {attr}"))
-        checks.append((parse_integer(F.col(attr), "bigint").isNull(), f"bad {attr}"))
-    checks.append((~p["labelE__has"], "missing labelE"))
-    checks.append((p["dist__bad"], "bad dist"))
+    faults = {attr: parse_integer(F.col(attr), "bigint").isNull() for attr in ("edge_id", "source", "target")}
+    faults |= {"labelE": ~p["labelE__has"], "dist": p["dist__bad"]}
     typed = scanned.select(
         "shard",
         "seq",
@@ -223,7 +216,7 @@ def check_edges(edges: DataFrame) -> Checked:
         parse_integer(F.col("target"), "bigint").alias("dst"),
         F.coalesce(p["labelE__last"], F.lit("")).alias("labelE"),
         parse_integer(p["dist__last"], "int").alias("dist"),
-        _first_reason(checks).alias("reason"),
+        _fields_at_fault(faults).alias("reason"),
     )
     return Checked(typed)
 

@@ -11,6 +11,7 @@ EDGE_TABLE = "graph_edge"
 SHARD_TABLE = "graphml_shard"
 NODE_TABLE = "graphml_node"
 EDGE_ELEMENT_TABLE = "graphml_edge"
+FILE_TABLE = "graphml_file"
 
 
 def table_path(folder: str, name: str) -> str:
