@@ -8,14 +8,42 @@ picks never form a cycle and the result is unique.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.graph import Graph
 from aerograph.operators.iteration import RouteNetwork, cut, is_empty
-from aerograph.operators.skew import skew_join
+
+# Links between groups that one task may finish; more go through another round.
+FEW_LINKS = 500_000
+
+
+def _take_in_order(between: DataFrame) -> DataFrame:
+    """The links of ``between`` (left, right, link) whose ends earlier ones don't connect, found in one task."""
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (above := group.setdefault(node, node)) != node:
+                group[node] = group[above]
+                node = above
+            return node
+
+        for batch in batches:
+            taken = []
+            for left, right in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                left, right = top(left), top(right)
+                taken.append(left != right)
+                group[left] = right
+            yield batch.select(["link"]).filter(pa.array(taken, pa.bool_()))
+
+    ordered = between.select("left", "right", "link").repartition(1).sortWithinPartitions("link")
+    return ordered.mapInArrow(take, f"link {between.schema['link'].dataType.simpleString()}")
 
 
 def _merged_groups(picks: DataFrame) -> DataFrame:
@@ -26,19 +54,18 @@ def _merged_groups(picks: DataFrame) -> DataFrame:
     """
     back = picks.select(F.col("group").alias("other"), F.col("other").alias("picked_back"))
     mutual = (F.col("picked_back") == F.col("group")) & (F.col("group") < F.col("other"))
-    steps = skew_join(picks, back, "other", "other").select(
-        "group", F.when(mutual, F.col("group")).otherwise(F.col("other")).alias("merged")
+    steps = cut(
+        picks.join(back, "other").select("group", F.when(mutual, F.col("group")).otherwise(F.col("other")).alias("merged"))
     )
     while True:
-        steps = cut(steps)
         onward = steps.select(F.col("group").alias("merged"), F.col("merged").alias("next"))
-        longer = cut(skew_join(steps, onward, "merged", "merged").select("group", "merged", "next"))
+        longer = cut(steps.join(onward, "merged").select("group", "merged", "next"))
         if is_empty(longer.where("next != merged")):
             return steps
         steps = longer.select("group", F.col("next").alias("merged"))
 
 
-def route_backbone(g: Graph) -> DataFrame:
+def route_backbone(g: Graph, few_links: int = FEW_LINKS) -> DataFrame:
     """(a, b, dist) per link of the backbone, a < b.
 
     A link joins two airports with a route either way; dist is its shortest
@@ -49,8 +76,8 @@ def route_backbone(g: Graph) -> DataFrame:
     links = legs.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.min("dist").alias("dist"))
     order = F.struct(F.col("dist").isNull().alias("unknown"), "dist", "a", "b")
     between = cut(links.select(F.col("a").alias("left"), F.col("b").alias("right"), order.alias("link")))
-    picked = [between.select("link").limit(0)]
-    while not is_empty(between):
+    picked = []
+    while between.count() > few_links:
         both = between.unionByName(between.select(F.col("right").alias("left"), F.col("left").alias("right"), "link"))
         first = both.groupBy(F.col("left").alias("group")).agg(F.min(F.struct("link", "right")).alias("first"))
         picks = cut(first.select("group", F.col("first.right").alias("other"), F.col("first.link").alias("link")))
@@ -58,9 +85,10 @@ def route_backbone(g: Graph) -> DataFrame:
         merged = _merged_groups(picks.select("group", "other"))
         for end in ("left", "right"):
             names = merged.select(F.col("group").alias(end), F.col("merged").alias(f"new_{end}"))
-            between = skew_join(between, names, end, end)
+            between = between.join(names, end)
         ends = F.least("new_left", "new_right").alias("left"), F.greatest("new_left", "new_right").alias("right")
         between = cut(between.where("new_left != new_right").groupBy(*ends).agg(F.min("link").alias("link")))
+    picked.append(_take_in_order(between))
     return reduce(DataFrame.unionByName, picked).distinct().select("link.a", "link.b", "link.dist")
 
 
