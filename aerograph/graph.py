@@ -10,11 +10,12 @@ push filters into the scans and prune the columns no query reads.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerograph.operators.skew import skew_join
+from aerograph.operators.skew import heavy_keys, is_small, skew_join
 from aerograph.schema import AIRPORT, ROUTE
 
 
@@ -78,47 +79,63 @@ class Graph:
         )
 
     # -- pattern matching --------------------------------------------------
-    def match(self, *steps: Sequence[str]) -> DataFrame:
-        """Match a chain of ``(source, edge, target)`` steps.
+    @cached_property
+    def hot_ids(self) -> list:
+        """Vertex ids that hold a large share of edge ends (bounded list)."""
+        return heavy_keys(self.edges.select(F.explode(F.array("src", "dst")).alias("id")), "id")
+
+    def match(self, *steps: Sequence[str], where: dict[str, Column] | None = None) -> DataFrame:
+        """Match a connected pattern of ``(source, edge, target)`` steps.
 
         A vertex name used twice is a join on its id; every edge name binds a
         new edge.  The result has one struct column per name, in order of
         first appearance, holding that element's whole row.  Matches are
         walks: two names may bind the same vertex or edge.
+
+        ``where`` gives conditions on the rows a name may bind.  Matching starts
+        at the step with the most ends that only few vertices satisfy, so that a
+        pattern into one airport never builds the walks into all others.
         """
-        vertex_struct = F.struct(*[F.col(f"`{c}`") for c in self.vertices.columns])
-        edge_struct = F.struct(*[F.col(f"`{c}`") for c in self.edges.columns])
-        bound: set[str] = set()
+        where = where or {}
+        vertex_row = F.struct(*[F.col(f"`{c}`") for c in self.vertices.columns])
+        edge_row = F.struct(*[F.col(f"`{c}`") for c in self.edges.columns])
+
+        def candidates(name: str, key: str) -> DataFrame:
+            rows = self.vertices.where(where[name]) if name in where else self.vertices
+            return rows.select(F.col("id").alias(key), vertex_row.alias(name))
+
+        def joined(legs: DataFrame, others: DataFrame, key: str) -> DataFrame:
+            return skew_join(legs, others, key, key, hot=self.hot_ids, salt_by=["_src", "_dst"])
+
+        names = dict.fromkeys(name for step in steps for name in step)
+        ends = {name for source, _, target in steps for name in (source, target)}
+        few = {name for name in ends & where.keys() if is_small(candidates(name, "_id"))}
+        todo, bound = list(steps), set()
         result: DataFrame | None = None
-        for source, edge, target in steps:
-            e = self.edges.select(edge_struct.alias(edge))
-            joined_end = None
-            if result is None:
-                result = e
-            elif source in bound:
-                result = result.join(e, F.col(f"{source}.id") == F.col(f"{edge}.src"))
-                joined_end = "src"
-            elif target in bound:
-                result = result.join(e, F.col(f"{target}.id") == F.col(f"{edge}.dst"))
-                joined_end = "dst"
-            else:
-                raise ValueError(f"step {source, edge, target} is not connected to the pattern")
-            for name, end in ((source, "src"), (target, "dst")):
-                condition = F.col(f"{name}.id") == F.col(f"{edge}.{end}")
-                if name in bound:
-                    if end != joined_end:
-                        result = result.where(condition)
-                    continue
-                v = self.vertices.select(vertex_struct.alias(name))
-                result = result.join(v, condition)
-                bound.add(name)
-            bound.add(edge)
-        order: list[str] = []
-        for source, edge, target in steps:
-            for name in (source, edge, target):
-                if name not in order:
-                    order.append(name)
-        return result.select(*order)
+        while todo:
+            connected = [s for s in todo if result is None or {s[0], s[2]} & bound]
+            if not connected:
+                raise ValueError(f"step {tuple(todo[0])} is not connected to the pattern")
+            step = max(connected, key=lambda s: len({s[0], s[2]} & few))
+            todo.remove(step)
+            source, edge, target = step
+            legs = self.edges.where(where[edge]) if edge in where else self.edges
+            legs = legs.select(F.col("src").alias("_src"), F.col("dst").alias("_dst"), edge_row.alias(edge))
+            free = {name: key for name, key in ((target, "_dst"), (source, "_src")) if name not in bound}
+            for name in sorted(free, key=lambda n: n not in few):
+                rows = candidates(name, free[name])
+                legs = legs.join(F.broadcast(rows), free[name]) if name in few else joined(legs, rows, free[name])
+            if source == target:
+                legs = legs.where(F.col("_src") == F.col("_dst"))
+            shared = {name: key for name, key in ((source, "_src"), (target, "_dst")) if name in bound}
+            if shared:
+                (name, key), *rest = shared.items()
+                legs = joined(legs, result.withColumn(key, F.col(f"{name}.id")), key)
+                for other, end in rest:
+                    legs = legs.where(F.col(f"{other}.id") == F.col(end))
+            result = legs.drop("_src", "_dst")
+            bound |= {source, target}
+        return result.select(*names)
 
     # -- SQL ---------------------------------------------------------------
     def create_views(self, vertices: str = "vertex", edges: str = "edges") -> None:

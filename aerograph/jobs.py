@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerograph.functions.labels import country_label, route_label
@@ -491,8 +491,9 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """
     read_graph(spark, folder).create_views("vertex", "edges")
     return spark.sql(
-        "SELECT v.labelV AS source_kind, e.labelE AS label, count(*) AS edges "
-        "FROM edges e JOIN vertex v ON v.id = e.src GROUP BY v.labelV, e.labelE"
+        "WITH leaving AS (SELECT src, labelE, count(*) AS edges FROM edges GROUP BY src, labelE) "
+        "SELECT v.labelV AS source_kind, e.labelE AS label, sum(e.edges) AS edges "
+        "FROM leaving e JOIN vertex v ON v.id = e.src GROUP BY v.labelV, e.labelE"
     )
 
 
@@ -537,26 +538,28 @@ def match_one_hop(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _direct_matches(spark: SparkSession, folder: str, origin: Column) -> DataFrame:
+    """Route matches (a)-[e]->(b) between airports whose target is coded SEA."""
+    airport = F.col("labelV") == "airport"
+    where = {"a": airport & origin, "e": F.col("labelE") == "route", "b": airport & (F.col("code") == routes.HUB_CODE)}
+    return read_graph(spark, folder).match(("a", "e", "b"), where=where)
+
+
 def match_equality(spark: SparkSession, folder: str) -> DataFrame:
     """One-hop route matches between airports whose target is coded SEA."""
-    g = read_graph(spark, folder).filter_edges(F.col("labelE") == "route").filter_vertices(F.col("labelV") == "airport")
-    m = g.match(("a", "e", "b")).where(F.col("b.code") == routes.HUB_CODE)
+    m = _direct_matches(spark, folder, F.lit(True))
     return m.select(F.col("a.id").alias("a_id"), F.col("e.id").alias("e_id"), F.col("b.id").alias("b_id"))
 
 
 def match_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """The same matches whose origin lies strictly south and west of zero."""
-    g = read_graph(spark, folder).filter_edges(F.col("labelE") == "route").filter_vertices(F.col("labelV") == "airport")
-    m = g.match(("a", "e", "b")).where(F.col("b.code") == routes.HUB_CODE)
-    m = m.where(routes.negative_quadrant(F.col("a.lat"), F.col("a.lon")))
+    m = _direct_matches(spark, folder, routes.negative_quadrant(F.col("lat"), F.col("lon")))
     return m.select(F.col("a.id").alias("a_id"), F.col("e.id").alias("e_id"), F.col("b.id").alias("b_id"))
 
 
 def match_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Those matches projected to (airport, route) labels: the direct routes via the generic matcher."""
-    g = read_graph(spark, folder).filter_edges(F.col("labelE") == "route").filter_vertices(F.col("labelV") == "airport")
-    m = g.match(("a", "e", "b")).where(F.col("b.code") == routes.HUB_CODE)
-    m = m.where(routes.negative_quadrant(F.col("a.lat"), F.col("a.lon")))
+    m = _direct_matches(spark, folder, routes.negative_quadrant(F.col("lat"), F.col("lon")))
     return m.select(
         F.col("a.code").alias("airport"), route_label(F.col("a.code"), F.col("b.code")).alias("route")
     )
@@ -564,13 +567,23 @@ def match_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_two_hop(spark: SparkSession, folder: str) -> DataFrame:
     """Every two-leg route walk into SEA from any airport, as route labels."""
-    return routes.one_stop_routes(read_graph(spark, folder), origin=F.lit(True))
+    airport, route = F.col("labelV") == "airport", F.col("labelE") == "route"
+    hub = airport & (F.col("code") == routes.HUB_CODE)
+    m = read_graph(spark, folder).match(
+        ("a", "e", "b"), ("b", "e2", "c"), where={"a": airport, "e": route, "b": airport, "e2": route, "c": hub}
+    )
+    return m.select(
+        F.col("a.code").alias("airport"), route_label(F.col("a.code"), F.col("b.code"), F.col("c.code")).alias("route")
+    )
 
 
 def match_converging(spark: SparkSession, folder: str) -> DataFrame:
     """Converging matches continent -> airport <- country, as vertex ids."""
-    m = elevations.converging_matches(read_graph(spark, folder))
-    return m.select(F.col("a_id").alias("continent_id"), F.col("b_id").alias("airport_id"), F.col("c_id").alias("country_id"))
+    kinds = {"a": "continent", "b": "airport", "c": "country"}
+    m = read_graph(spark, folder).match(
+        ("a", "e", "b"), ("c", "e2", "b"), where={name: F.col("labelV") == kind for name, kind in kinds.items()}
+    )
+    return m.select(F.col("a.id").alias("continent_id"), F.col("b.id").alias("airport_id"), F.col("c.id").alias("country_id"))
 
 
 def country_labels(spark: SparkSession, folder: str) -> DataFrame:

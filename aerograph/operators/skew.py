@@ -25,6 +25,9 @@ DEFAULT_SAMPLE_FRACTION = 0.05
 DEFAULT_BUCKETS = 32
 _SEED = 20240101
 
+# A join side of at most this many rows is shipped to every task.
+BROADCAST_ROWS = 50_000
+
 
 def heavy_keys(
     df: DataFrame,
@@ -68,13 +71,13 @@ def replica_salts(key: str, hot: list, buckets: int) -> Column:
     return F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
 
 
-def salt_column(df: DataFrame, key: str, hot: list, buckets: int) -> Column:
-    """Deterministic salt: a hash of the whole row for hot keys, else 0.
+def salt_column(df: DataFrame, key: str, hot: list, buckets: int, salt_by: list[str] | None = None) -> Column:
+    """Deterministic salt: a hash of the row, or of its columns ``salt_by``, for hot keys, else 0.
 
     A hash, not a random number, so a recomputed task after an executor loss
     puts every row in the same bucket as the first attempt.
     """
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in salt_by or df.columns])
     return F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0))
 
 
@@ -87,6 +90,7 @@ def skew_join(
     hot: list | None = None,
     buckets: int = DEFAULT_BUCKETS,
     min_share: float = DEFAULT_MIN_SHARE,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Equi-join ``big.big_key == small.small_key`` with hot keys salted.
 
@@ -94,7 +98,8 @@ def skew_join(
     ``buckets`` times, but only for its rows of heavy keys.  ``how`` is
     ``inner`` or ``left`` (outer on ``big``).  Both sides keep their columns;
     column names must not collide except that the two keys may share a name,
-    in which case the output holds one copy.
+    in which case the output holds one copy.  ``salt_by`` names the columns of
+    ``big`` that spread its hot rows; without it all columns do, and are read.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
@@ -107,7 +112,7 @@ def skew_join(
         return big.join(small, big[big_key] == small[small_key], how)
 
     salt_col = SALT
-    big_salted = big.withColumn(salt_col, salt_column(big, big_key, hot, buckets))
+    big_salted = big.withColumn(salt_col, salt_column(big, big_key, hot, buckets, salt_by))
     small_salted = small.withColumn(salt_col, F.explode(replica_salts(small_key, hot, buckets)))
     if same_name:
         joined = big_salted.join(small_salted, on=[big_key, salt_col], how=how)
@@ -120,3 +125,19 @@ def skew_join(
         )
         joined = joined.drop(small_salted[salt_col])
     return joined.drop(salt_col)
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` has few enough rows to be shipped to every task."""
+    return df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+
+def selective_join(big: DataFrame, few: DataFrame, key: str, hot: list | None = None) -> DataFrame:
+    """Inner join on ``key`` with a side that usually holds a handful of rows.
+
+    ``few`` is counted first.  If it is small, ``big`` is filtered where it is
+    read, without a shuffle; otherwise this is ``skew_join``.
+    """
+    if is_small(few):
+        return big.join(F.broadcast(few), key)
+    return skew_join(big, few, key, key, hot=hot)

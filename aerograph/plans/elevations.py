@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from aerograph.functions.labels import country_label, elevation_text
 from aerograph.graph import Graph
-from aerograph.operators.skew import heavy_keys, skew_join
+from aerograph.operators.skew import selective_join
 from aerograph.schema import AIRPORT, CONTAINS, CONTINENT, COUNTRY
 
 
-def _owner_edges(g: Graph, kind: str, prefix: str, hot: list) -> DataFrame:
+def _owner_edges(g: Graph, kind: str, prefix: str) -> DataFrame:
     """Edge rows (any label) leaving vertex rows of ``kind``: one row per pair.
 
     Columns ``{prefix}_id`` plus the owner's ``code``/``desc`` and ``b_id``.
@@ -29,12 +29,7 @@ def _owner_edges(g: Graph, kind: str, prefix: str, hot: list) -> DataFrame:
         F.col("desc").alias(f"{prefix}_desc"),
     )
     edges = g.edges.select(F.col("src").alias(f"{prefix}_id"), F.col("dst").alias("b_id"))
-    return skew_join(edges, owners, f"{prefix}_id", f"{prefix}_id", hot=hot)
-
-
-def _owner_hot(g: Graph) -> list:
-    """Edge sources holding a large share of edges (continents, big countries)."""
-    return heavy_keys(g.edges, "src")
+    return selective_join(edges, owners, f"{prefix}_id")
 
 
 def converging_matches(g: Graph) -> DataFrame:
@@ -43,9 +38,8 @@ def converging_matches(g: Graph) -> DataFrame:
     Columns: a_id, a_code, a_desc (continent), c_id, c_code, c_desc (country),
     b_id and elev (airport).
     """
-    hot = _owner_hot(g)
-    continent_edges = _owner_edges(g, CONTINENT, "a", hot)
-    country_edges = _owner_edges(g, COUNTRY, "c", hot)
+    continent_edges = _owner_edges(g, CONTINENT, "a")
+    country_edges = _owner_edges(g, COUNTRY, "c")
     airports = g.vertices.where(F.col("labelV") == AIRPORT).select(
         F.col("id").alias("b_id"), "elev"
     )
@@ -83,22 +77,21 @@ def elevations_by_country_id(g: Graph) -> DataFrame:
     ).agg(F.sort_array(F.collect_list(elevation_text(F.col("elev")))).alias("elevations"))
 
 
-def _owner_counts(g: Graph, kind: str, prefix: str, hot: list) -> DataFrame:
+def _owner_counts(g: Graph, kind: str, prefix: str) -> DataFrame:
     """Per (owner id, airport id): the number of edge rows between them.
 
     Owner ids are ids with a vertex row of ``kind`` (each counted once).
     """
     owner_ids = g.ids_of_kind(kind).select(F.col("id").alias(f"{prefix}_id"))
     edges = g.edges.select(F.col("src").alias(f"{prefix}_id"), F.col("dst").alias("b_id"))
-    linked = skew_join(edges, owner_ids, f"{prefix}_id", f"{prefix}_id", hot=hot)
+    linked = selective_join(edges, owner_ids, f"{prefix}_id")
     return linked.groupBy(f"{prefix}_id", "b_id").agg(F.count(F.lit(1)).alias(f"{prefix}_edges"))
 
 
 def continent_country_links(g: Graph) -> DataFrame:
     """Continent and country ids linked through airport ids both point at."""
-    hot = _owner_hot(g)
-    continents = _owner_counts(g, CONTINENT, "a", hot)
-    countries = _owner_counts(g, COUNTRY, "c", hot)
+    continents = _owner_counts(g, CONTINENT, "a")
+    countries = _owner_counts(g, COUNTRY, "c")
     airport_ids = g.ids_of_kind(AIRPORT).select(F.col("id").alias("b_id"))
     linked = continents.join(airport_ids, "b_id", "left_semi").join(countries, "b_id")
     return linked.groupBy(
@@ -115,7 +108,6 @@ def continent_elevation_stats(g: Graph) -> DataFrame:
     A continent id and an airport row are linked when at least one edge runs
     from the id to the row's id; each linked pair counts once.
     """
-    hot = _owner_hot(g)
     continents = (
         g.vertices.where(F.col("labelV") == CONTINENT)
         .select(F.col("id").alias("a_id"), F.col("desc").alias("continent"))
@@ -123,7 +115,7 @@ def continent_elevation_stats(g: Graph) -> DataFrame:
     )
     continent_ids = continents.select("a_id").distinct()
     edges = g.edges.select(F.col("src").alias("a_id"), F.col("dst").alias("b_id"))
-    links = skew_join(edges, continent_ids, "a_id", "a_id", hot=hot).distinct()
+    links = selective_join(edges, continent_ids, "a_id").distinct()
     airports = g.vertices.where(F.col("labelV") == AIRPORT).select(
         F.col("id").alias("b_id"), "elev"
     )
@@ -156,10 +148,10 @@ def airports_missing_links(g: Graph) -> DataFrame:
     country_ids = g.ids_of_kind(COUNTRY).select(F.col("id").alias("src"))
     continent_ids = g.ids_of_kind(CONTINENT).select(F.col("id").alias("src"))
     edges = g.edges.select("src", "dst")
-    from_country = edges.join(country_ids, "src", "left_semi").select(
+    from_country = selective_join(edges, country_ids, "src").select(
         F.col("dst").alias("id")
     ).distinct().withColumn("has_country", F.lit(True))
-    from_continent = edges.join(continent_ids, "src", "left_semi").select(
+    from_continent = selective_join(edges, continent_ids, "src").select(
         F.col("dst").alias("id")
     ).distinct().withColumn("has_continent", F.lit(True))
     out = airport_ids.join(from_country, "id", "left").join(from_continent, "id", "left")
@@ -179,13 +171,13 @@ def airports_per_country(g: Graph) -> DataFrame:
         .distinct()
     )
     airport_ids = g.ids_of_kind(AIRPORT).select(F.col("id").alias("dst"))
+    contains = g.edges.where(F.col("labelE") == CONTAINS).select(F.col("src").alias("country_id"), "dst")
     contained = (
-        g.edges.where(F.col("labelE") == CONTAINS)
-        .select(F.col("src").alias("country_id"), "dst")
+        selective_join(contains, countries.select("country_id").distinct(), "country_id")
+        .distinct()
         .join(airport_ids, "dst", "left_semi")
-        .join(countries.select("country_id").distinct(), "country_id", "left_semi")
         .groupBy("country_id")
-        .agg(F.countDistinct("dst").alias("airports"))
+        .agg(F.count("dst").alias("airports"))
     )
     out = countries.join(contained, "country_id", "left")
     return out.select(

@@ -189,7 +189,7 @@ def dangling_edges(g: Graph) -> DataFrame:
     """Distinct edge rows whose source or target no vertex row has, with copies."""
     rows = g.edges.groupBy(*EDGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     known = g.vertices.select("id").distinct()
-    hot = heavy_keys(rows.select(F.explode(F.array("src", "dst")).alias("id")), "id")
+    hot = g.hot_ids
     with_src = skew_join(
         rows, known.select(F.col("id").alias("src"), F.lit(True).alias("src_ok")), "src", "src", how="left", hot=hot
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aerograph.functions.labels import route_label
 from aerograph.graph import Graph
-from aerograph.operators.skew import heavy_keys, skew_join
+from aerograph.operators.skew import heavy_keys, selective_join, skew_join
 from aerograph.schema import AIRPORT, ROUTE
 
 HUB_CODE = "SEA"
@@ -63,7 +63,7 @@ def direct_routes(
         F.col("id").alias("a_id"), F.col("code").alias("a_code")
     )
     legs = _routes(g).select(F.col("src").alias("a_id"), F.col("dst").alias("b_id"))
-    into = skew_join(legs, dest, "b_id", "b_id", hot=hot)
+    into = selective_join(legs, dest, "b_id", hot)
     matched = skew_join(into, orig, "a_id", "a_id", hot=hot)
     return matched.select(
         F.col("a_code").alias("airport"),
@@ -87,7 +87,7 @@ def one_stop_routes(
     )
     # Second leg: stop -> destination, with the stop's airport rows.
     second = routes.select(F.col("src").alias("m_id"), F.col("dst").alias("c_id"))
-    second = skew_join(second, dest, "c_id", "c_id", hot=hot)
+    second = selective_join(second, dest, "c_id", hot)
     second = skew_join(second, stops, "m_id", "m_id", hot=hot).select("m_id", "m_code", "c_code")
     # First leg: origin -> stop, restricted to origins that pass the test.
     first = routes.select(F.col("src").alias("a_id"), F.col("dst").alias("m_id"))
@@ -126,17 +126,13 @@ def routes_from(
     far = airports.where(_origin_test(destination)).select(
         F.col("id").alias("b_id"), F.col("code").alias("b_code")
     )
-    out = skew_join(
-        routes.select(F.col("src").alias("a_id"), F.col("dst").alias("b_id")), hub, "a_id", "a_id", hot=hot
-    )
+    out = selective_join(routes.select(F.col("src").alias("a_id"), F.col("dst").alias("b_id")), hub, "a_id", hot)
     direct = skew_join(out, far, "b_id", "b_id", hot=hot).select(
         F.col("b_code").alias("airport"),
         route_label(F.col("a_code"), F.col("b_code")).alias("route"),
     )
     stops = airports.select(F.col("id").alias("m_id"), F.col("code").alias("m_code"))
-    first = skew_join(
-        routes.select(F.col("src").alias("a_id"), F.col("dst").alias("m_id")), hub, "a_id", "a_id", hot=hot
-    )
+    first = selective_join(routes.select(F.col("src").alias("a_id"), F.col("dst").alias("m_id")), hub, "a_id", hot)
     first = skew_join(first, stops, "m_id", "m_id", hot=hot).select("m_id", "a_code", "m_code")
     last = skew_join(
         routes.select(F.col("src").alias("m_id"), F.col("dst").alias("b_id")), far, "b_id", "b_id", hot=hot

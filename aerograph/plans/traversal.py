@@ -118,11 +118,11 @@ def shortest_distance_to_hub(g: Graph, code: str = HUB_CODE) -> DataFrame:
     """Least total route distance to a hub id over legs with a known distance.
 
     Bellman-Ford relaxation driven by a frontier: only nodes whose distance
-    improved in the last round propagate, and each round's best distances are
-    checkpointed.  Legs with NULL or negative distance are left out.
+    improved in the last round propagate.  The shortest leg of each pair and every
+    round's best distances are checkpointed.  Legs with NULL or negative distance are left out.
     """
     net = RouteNetwork(g)
-    pairs = (
+    pairs = cut(
         net.legs.where(F.col("dist").isNotNull() & (F.col("dist") >= 0))
         .groupBy(F.col("src").alias("far"), F.col("dst").alias("near"))
         .agg(F.min("dist").cast("bigint").alias("d"))

@@ -166,9 +166,13 @@ def _fields_at_fault(faults: dict[str, Column]) -> Column:
 
 # -- element selection -----------------------------------------------------------
 def distinct_elements(elements: DataFrame) -> DataFrame:
-    """Each (shard, seq) once; elements without a position (seq NULL) all stay."""
-    positioned = elements.where(F.col("seq").isNotNull()).dropDuplicates(["shard", "seq"])
-    return positioned.unionByName(elements.where(F.col("seq").isNull()))
+    """Each (shard, seq) once; elements without a position (seq NULL) all stay.
+
+    Rows with one position are copies of each other, so whole rows are compared:
+    that needs one pass and no sort.
+    """
+    own = F.when(F.col("seq").isNull(), F.monotonically_increasing_id())
+    return elements.withColumn("_own", own).distinct().drop("_own")
 
 
 def closed_elements(shards: DataFrame, elements: DataFrame, dedupe: bool = True) -> DataFrame:

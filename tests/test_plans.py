@@ -74,3 +74,11 @@ def test_elevations_prune_vertex_columns(spark, sf_tiny):
     scans = _scans(_plan(jobs.elevations_by_country(spark, sf_tiny)))
     for _, schema in scans:
         assert "icao" not in schema and "runways" not in schema and "lat" not in schema
+
+
+@pytest.mark.parametrize("job", [jobs.direct_routes, jobs.match_equality, jobs.elevations_by_country], ids=lambda j: j.__name__)
+def test_edges_meet_a_few_vertices_before_any_shuffle(spark, sf_tiny, job):
+    tree = _plan(job(spark, sf_tiny)).split("\n\n")[0].splitlines()
+    scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
+    above = [line for line in tree[:scan] if "Exchange" in line or "BroadcastHashJoin" in line]
+    assert "BroadcastHashJoin" in above[-1]

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from aerograph.graph import Graph
 from aerograph.plans import elevations, network, routes
 from tests.small_graph import EDGES, VERTICES, small_graph
 
@@ -78,3 +79,15 @@ def test_two_hop_law(spark):
     outs = Counter(r.src for r in legs.collect())
     total = sum(r.walks for r in network.two_hop_walk_counts(g).collect())
     assert total == sum(ins[b] * outs[b] for b in ins)
+
+
+def test_match_conditions_equal_filtering_afterwards(spark):
+    vertices = spark.createDataFrame([(i, "AB"[i % 2]) for i in range(8)] + [(3, "B")], "id bigint, kind string")
+    edges = spark.createDataFrame([(i % 8, (i * 5 + i // 8) % 8) for i in range(30)] + [(2, 2)], "src bigint, dst bigint")
+    g = Graph(vertices, edges)
+    for steps in ((("a", "e", "b"), ("b", "e2", "c")), (("a", "e", "b"), ("c", "e2", "b")), (("a", "e", "b"), ("b", "e2", "a")), (("a", "e", "a"),)):
+        where = {"a": F.col("kind") == "A", "e": F.col("src") > 0}
+        filtered = g.match(*steps, where=where)
+        after = g.match(*steps).where("a.kind = 'A' AND e.src > 0")
+        assert filtered.count() > 0
+        assert filtered.exceptAll(after).isEmpty() and after.exceptAll(filtered).isEmpty()
