@@ -147,14 +147,15 @@ def find_secrets(text: str | None) -> list[Span]:
 
     Secrets that stand in the open keep their spans; a secret inside an encoded
     run has the span that encodes it.  A null or empty text has none.  Equal
-    layers are searched once, which also ends cycles.
+    layers from the same place are searched once, which also ends cycles.
     """
     found, todo, seen = set(), [Layer(text or "")], set()
     while todo:
         layer = todo.pop()
-        if layer.text in seen:
+        known = layer.text, layer.origin(0, len(layer.text))
+        if known in seen:
             continue
-        seen.add(layer.text)
+        seen.add(known)
         found.update((kind, *layer.origin(start, end)) for kind, start, end in plain_secrets(layer.text))
         if "%" in layer.text:
             todo += _unescaped(layer, _URL, _url_text)

@@ -71,6 +71,14 @@ def test_secrets_behind_encodings():
     assert secret_scan.find_secrets("token=abc 100% %41 aGVsbG8gd29ybGQgaGVsbG8=") == []
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    hidden = base64.b64encode(b"password = made0up1for2tests").decode()  # made up for the test
+    text = f"first: {hidden}\nagain: {hidden}\n"
+    places = [text.index(hidden), text.rindex(hidden)]
+    assert secret_scan.find_secrets(text) == [("assign", at, at + len(hidden)) for at in places]
+    assert hidden not in secret_scan.masked(text)
+
+
 def test_url_rules():
     index = url_filter.RuleIndex(url_filter.RULES, {})
     judged = lambda url: index.judge(*url_filter.split_url(url))
