@@ -8,13 +8,13 @@ holds it, so it can be reported and blanked there.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -33,7 +33,19 @@ _MIN_ASSIGNED = 6
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A base64 run, or several that follow one another line by line.
+_BASE64 = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=\r?\n[\x20\t]*[A-Za-z0-9+/_-]))"
+    r"(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)*+={0,2}"
+)
+_LINE = re.compile(r"[^\s=]+")
+_MIN_BASE64 = 16
+
+# Decoded bytes between others that no text has, which decode to lone surrogates or
+# are control characters.  Shorter pieces can't hold a secret.
+_TEXT = re.compile("[^\x00-\x08\x0e-\x1f\x7f\udc80-\udcff]{12,}")
+# How gzip and zlib streams begin.
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 # A compressed layer that unpacks to more bytes than this is itself reported.
 MAX_UNPACKED = 1 << 26
@@ -114,32 +126,123 @@ def _readable(data: bytes) -> str | None:
     return None if re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else text
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """``data`` decompressed if it is a zlib or gzip stream; None if that is too large."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0):
-        return data
-    stream = zlib.decompressobj(wbits=47)
-    try:
-        plain = stream.decompress(data, MAX_UNPACKED)
-    except zlib.error:
-        return data
-    return None if stream.unconsumed_tail else plain
+def _texts(data: bytes) -> Iterator[tuple[int, int]]:
+    """(start, end) of the pieces of ``data`` that are text."""
+    text, at, done = data.decode("utf-8", "surrogateescape"), 0, 0
+    for piece in _TEXT.finditer(text):
+        at += len(text[done : piece.start()].encode("utf-8", "surrogateescape"))
+        end = at + len(piece[0].encode())
+        yield at, end
+        at, done = end, piece.end()
 
 
-def _decoded(layer: Layer) -> Iterator[Layer | Span]:
-    """A layer per base64 run that holds text, packed or not; the run's span if it is oversized."""
-    for run in _BASE64.finditer(layer.text):
-        body = run[0].rstrip("=").replace("-", "+").replace("_", "/")
+def _streams(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
+    """(start, end, content) of the zlib and gzip streams in ``data``; no content if it is too large."""
+    done = 0
+    for head in _PACKED.finditer(data):
+        if head.start() < done:
+            continue
+        stream = zlib.decompressobj(wbits=47)
         try:
-            data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-        except binascii.Error:
+            plain = stream.decompress(memoryview(data)[head.start() :], MAX_UNPACKED)
+        except zlib.error:
             continue
-        while (plain := _unpacked(data)) is not None and plain is not data:
-            data = plain
-        if plain is None:
-            yield ("oversized", *run.span())
-        elif text := _readable(data):
-            yield Layer(text, layer, [(0, *run.span(), False)])
+        end = len(data) - len(stream.unused_data)
+        done = end if stream.eof else done
+        yield head.start(), end, None if stream.unconsumed_tail else plain
+
+
+def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
+    """Like ``_streams``, with the streams inside their contents too."""
+    for start, end, plain in _streams(data):
+        todo = [plain]
+        while todo:
+            plain = todo.pop()
+            yield start, end, plain
+            if plain is not None:
+                todo += [inner for _, _, inner in _streams(plain)]
+
+
+@dataclass
+class Run:
+    """Base64 characters of one or more lines; ``lines`` are their spans in the text, the last with its padding."""
+
+    text: str
+    lines: list[tuple[int, int]]
+
+    def __post_init__(self):
+        parts = [self.text[start:end].rstrip("=") for start, end in self.lines]
+        self.body = "".join(parts)
+        self.firsts = [0, *accumulate(map(len, parts))]  # of each line in the body, and the body's end
+
+    def place(self, at: int) -> int:
+        """Where character ``at`` of the body stands in the text."""
+        line = bisect_right(self.firsts, at, hi=len(self.lines)) - 1
+        return self.lines[line][0] + at - self.firsts[line]
+
+    def end(self, at: int) -> int:
+        """Where the body's first ``at`` characters end in the text; padding belongs to the last one."""
+        return self.lines[-1][1] if at >= len(self.body) - 1 else self.place(at - 1) + 1
+
+    def decoded(self) -> Iterator[tuple[int, bytes]]:
+        """The bytes read from each of the first four characters on; any later start continues one of them."""
+        plain = self.body.replace("-", "+").replace("_", "/")
+        for shift in range(4):
+            size = len(plain) - shift
+            yield shift, binascii.a2b_base64(plain[shift : len(plain) - (size % 4 == 1)] + "=" * (-size % 4 % 3))
+
+    def pieces(self, shift: int, start: int, end: int) -> list[tuple[int, int, int, bool]]:
+        """Where the decoded bytes from ``start`` to ``end`` come from, line by line.
+
+        Other characters may stand before the encoded text, such as a path or a
+        prefix.  They end at the first '/', '-', '_' or line break after which
+        the encoding can begin.
+        """
+        first, last = shift + start * 4 // 3, shift + -(-end * 4 // 3)
+        begins = range(first + (shift - first) % 4, last, 4)
+        lines = set(self.firsts)
+        begin = next((at for at in begins if at in lines or self.body[at - 1] in "/-_"), first)
+        cuts = sorted({first, begin, *self.firsts[bisect_right(self.firsts, begin) : bisect_left(self.firsts, last)]})
+        found = []
+        for low, high in zip(cuts, [*cuts[1:], last]):
+            at = max(-(-(low - shift) * 3 // 4), start) - start
+            if at < end - start:
+                found.append((at, self.place(low), self.end(high), False))
+        return found
+
+
+def _decoded(layer: Layer) -> Iterator[Layer | Span]:
+    """A layer per text in base64, packed or not; the span of packed data that is oversized.
+
+    Lines that follow one another are decoded each on its own and together.
+    Layers hold a character per byte, which keeps ASCII and with it all secrets.
+    """
+    for block in _BASE64.finditer(layer.text):
+        lines = [(block.start() + m.start(), block.start() + m.end()) for m in _LINE.finditer(block[0])]
+        lines[-1] = lines[-1][0], block.end()
+        for chosen in [[line] for line in lines] + [lines] * (len(lines) > 1):
+            if chosen[-1][1] - chosen[0][0] < _MIN_BASE64:
+                continue
+            run = Run(layer.text, chosen)
+            for shift, data in run.decoded():
+                for start, end in _texts(data):
+                    yield Layer(data[start:end].decode("latin-1"), layer, run.pieces(shift, start, end))
+                for start, end, plain in _unpacked(data):
+                    span = run.place(shift + start * 4 // 3), run.end(shift + -(-end * 4 // 3))
+                    if plain is None:
+                        yield ("oversized", *span)
+                    elif plain:
+                        yield Layer(plain.decode("latin-1"), layer, [(0, *span, False)])
+
+
+def _without_repeats(text: str, found: set[Span]) -> set[Span]:
+    """``found`` without spans of several lines whose lines are all found, and without lines of other such spans."""
+    repeats = set()
+    for kind, start, end in found:
+        if "\n" in text[start:end]:
+            lines = {(kind, start + m.start(), start + m.end()) for m in re.finditer(r"\S+", text[start:end])}
+            repeats |= {(kind, start, end)} if lines <= found else lines
+    return found - repeats
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -166,7 +269,7 @@ def find_secrets(text: str | None) -> list[Span]:
                 todo.append(inner)
             else:
                 found.add((inner[0], *layer.origin(*inner[1:])))
-    return sorted(found, key=_order)
+    return sorted(_without_repeats(text or "", found), key=_order)
 
 
 def _order(span: Span) -> tuple[int, int, int]:

@@ -79,6 +79,21 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert hidden not in secret_scan.masked(text)
 
 
+def test_base64_behind_prefixes_and_over_lines():
+    secret = b"name = me, password = made0up1for2tests, and more"  # made up for the test
+    for data in (secret, zlib.compress(secret)):
+        hidden = base64.b64encode(data).decode()
+        for before in ("https://example.com/d/", "id_", "cfg-", "a/b-c_d/"):
+            text = f"see {before}{hidden} there"
+            assert secret_scan.find_secrets(text) == [("assign", 4 + len(before), len(text) - 6)]
+        for width in (20, 32, 64):
+            lines = "\n".join(hidden[at : at + width] for at in range(0, len(hidden), width))
+            assert secret_scan.find_secrets(f"key:\n{lines}\n")
+            assert not secret_scan.find_secrets(secret_scan.masked(f"key:\n{lines}\n"))
+    alone = base64.b64encode(b"password=made0up1for2tests!").decode()  # made up for the test
+    assert [span[1:] for span in secret_scan.find_secrets(f"{alone}\n{alone}")] == [(0, 36), (37, 73)]
+
+
 def test_url_rules():
     index = url_filter.RuleIndex(url_filter.RULES, {})
     judged = lambda url: index.judge(*url_filter.split_url(url))
