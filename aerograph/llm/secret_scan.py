@@ -153,11 +153,14 @@ def _streams(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
 
 
 def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """Like ``_streams``, with the streams inside their contents too."""
+    """Like ``_streams``, with the streams inside their contents too; equal contents are opened once."""
     for start, end, plain in _streams(data):
-        todo = [plain]
+        todo, seen = [plain], set()
         while todo:
             plain = todo.pop()
+            if plain in seen:
+                continue
+            seen.add(plain)
             yield start, end, plain
             if plain is not None:
                 todo += [inner for _, _, inner in _streams(plain)]

@@ -94,6 +94,17 @@ def test_base64_behind_prefixes_and_over_lines():
     assert [span[1:] for span in secret_scan.find_secrets(f"{alone}\n{alone}")] == [(0, 36), (37, 73)]
 
 
+def test_stream_that_unpacks_to_itself_ends():
+    # Made up for the test: "copy" repeats the last 20 bytes, the others announce as many literal bytes as they say.
+    bits = "010" + "000100001000110" * 2 + "0000000"
+    copy = int(bits[::-1], 2).to_bytes(5, "little")
+    five, twenty = (b"\0" + n.to_bytes(2, "little") + (0xFFFF - n).to_bytes(2, "little") for n in (5, 20))
+    head = b"\x1f\x8b\x08\x08" + bytes(6) + b"name\0"
+    stream = (head + twenty) * 2 + copy + five + copy + five + five + twenty + copy + five + five + twenty + (copy + twenty) * 4
+    assert zlib.decompressobj(wbits=47).decompress(stream) == stream
+    assert secret_scan.find_secrets(base64.b64encode(stream).decode()) == []
+
+
 def test_url_rules():
     index = url_filter.RuleIndex(url_filter.RULES, {})
     judged = lambda url: index.judge(*url_filter.split_url(url))
