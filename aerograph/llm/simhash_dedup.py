@@ -10,6 +10,7 @@ corpus, which has no bound that would allow broadcasting them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from aerograph.llm.rows import without_ids
 from aerograph.operators.iteration import cut
+from aerograph.session import checkpoint_dir
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -234,9 +236,21 @@ def group_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", radius
 
 
 def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the texts that have a near-duplicate with a smaller key."""
-    spare = cut(group_texts(docs, key, text).where(F.col("key") != F.col("component")).select("key"))
-    return without_ids(docs, spare, key)
+    """``docs`` with one row of each near-duplicate group: the one with the smallest key.
+
+    Keys may repeat or be null: of rows with the smallest key one stays, and a
+    null key counts as the largest.  Rows are told apart by a number that is
+    stored with them in a new folder below the checkpoint folder, so it is the
+    same in every pass.
+    """
+    spark = docs.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    groups = group_texts(rows.select(rank.alias("rank"), F.col(text).alias("text")), "rank", "text")
+    spare = cut(groups.where(F.col("key.row") != F.col("component.row")).select("key.row"))
+    return without_ids(rows, spare, "_row").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,13 @@ def test_near_duplicates_and_leaks_of_odd_rows(spark):
     assert {r["doc_id"] for r in decontamination.find_leaks(docs, items).collect()} == {1, 2}
 
 
+def test_one_row_stays_of_repeated_ids(spark):
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (2, other), (3, other), (None, other)]
+    kept = simhash_dedup.keep_one_per_group(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, PROSE), (2, other)]
+
+
 def test_packing_covers_every_id_once(spark):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     pieces = packing.packed_documents(docs).collect()
