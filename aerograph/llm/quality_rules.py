@@ -3,6 +3,9 @@
 A rule names a ratio and the range it must lie in.  ``RULES`` is compiled into
 ordinary columns, so the whole filter runs inside the scan's stage without a
 shuffle or a user function.  A text of any length is handled in its own row.
+
+Stop words are listed for English, German, French and Spanish.  Texts in other
+languages are not judged by their share of stop words, only by the other rules.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ SYMBOLS = "[#*$%&|<>]"
 # Low bits that hold a window's position beside its hash; no array is longer than that.
 POSITION_BITS = 31
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 _FUNCTION_WORDS = (
     "the of and to a in is that for it as was with be by on not he his but at are this have from "
     "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an "
@@ -32,13 +36,14 @@ STOP_WORDS = _FUNCTION_WORDS + [word.capitalize() for word in _FUNCTION_WORDS]
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text only if ``low <= numerator / denominator <= high``."""
+    """Keep a text only if ``low <= numerator / denominator <= high``; with ``where``, judge only texts for which it holds."""
 
     name: str
     numerator: str
     denominator: str
     low: float | None = None
     high: float | None = None
+    where: str | None = None
 
     def fails(self) -> Column:
         ratio = F.col(self.numerator) / F.greatest(F.col(self.denominator), F.lit(1))
@@ -47,7 +52,7 @@ class Rule:
             failed = failed | (ratio < self.low)
         if self.high is not None:
             failed = failed | (ratio > self.high)
-        return failed
+        return failed if self.where is None else F.col(self.where) & failed
 
 
 MIN_WORDS = 50
@@ -56,7 +61,7 @@ MAX_REPEATED_SHARE = 0.5
 RULES = (
     Rule("mean_word_length", "word_chars", "n_words", low=2.0, high=20.0),
     Rule("symbols_per_word", "n_symbols", "n_words", high=0.3),
-    Rule("stop_word_share", "n_stop_words", "n_words", low=0.03),
+    Rule("stop_word_share", "n_stop_words", "n_words", low=0.03, where="has_stop_words"),
     Rule("repeated_line_share", "n_dup_lines", "n_lines", high=0.5),
 )
 
@@ -83,6 +88,19 @@ def _covered(starts: Column, width: int) -> Column:
     )
 
 
+def _has_stop_words(docs: DataFrame, body: Column) -> Column:
+    """Whether stop words are listed for the text's language.
+
+    The column ``lang`` decides where it holds a two-letter code, with or without
+    a region.  Other texts count as covered unless most letters are not Latin.
+    """
+    foreign = F.regexp_count(body, F.lit(r"[\p{L}&&[^\p{IsLatin}]]")) * 2 > F.regexp_count(body, F.lit(r"\p{L}"))
+    if "lang" not in docs.columns:
+        return ~foreign
+    code = F.regexp_extract(F.lower(F.col("_row")["lang"].cast("string")), "^([a-z]{2})(?:[-_]|$)", 1)
+    return F.when(code != "", code.isin(*STOP_WORD_LANGUAGES)).otherwise(~foreign)
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """The text's counts in a struct column ``quality``, beside the columns of ``docs``.
 
@@ -125,6 +143,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         _covered(F.col("_starts"), 3).alias("n_repeat_words"),
         F.size(stops).cast("long").alias("n_stop_words"),
+        _has_stop_words(docs, body).alias("has_stop_words"),
     )
     return counted.select("_row", quality.alias("quality"))
 
@@ -157,7 +176,7 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, failed rules and verdict for every document."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     return judge(docs).select(
         "row.doc_id",
         "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines", "quality.n_repeat_words",

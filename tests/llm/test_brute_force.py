@@ -29,6 +29,14 @@ def test_repeated_windows(spark):
         assert row["quality"]["n_repeat_words"] == len(covered)
 
 
+def test_clean_texts_in_languages_without_stop_words_stay(spark):
+    latin, greek = (" ".join("".join(chr(first + n % 20) for n in (i, i // 20, 3 * i, 7 * i)) for i in range(90)) for first in (97, 945))
+    rows = [(1, greek, "el"), (2, greek, None), (3, latin, "pl-PL"), (4, latin, "en"), (5, latin, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {row["doc_id"] for row in quality_rules.keep_good(docs).collect()} == {1, 2, 3}
+    assert {row["doc_id"] for row in quality_rules.keep_good(docs.drop("lang")).collect()} == {1, 2}
+
+
 def test_fingerprints_within_the_radius_link():
     draw = np.random.default_rng(0)
     prints = draw.integers(0, 1 << 62, 200)
