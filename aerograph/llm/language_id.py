@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -179,7 +179,9 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> ByteTagger
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     words = drawn.select("lang", F.explode(letters).alias("word")).where(F.octet_length("word") <= MAX_WORD_BYTES)
     counted = words.groupBy("lang", "word").count()
-    first = counted.orderBy(F.desc("count"), "word", "lang").limit(TRAINING_WORDS * len(sizes)).collect()
+    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    ranked = counted.withColumn("rank", F.row_number().over(frequent)).where(F.col("rank") <= TRAINING_WORDS)
+    first = ranked.orderBy(F.desc("count"), "word", "lang").collect()
     languages = sorted({row["lang"] for row in first})
     if not languages:
         return None

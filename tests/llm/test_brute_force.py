@@ -79,6 +79,13 @@ def test_secrets_behind_encodings():
     assert secret_scan.find_secrets("token=abc 100% %41 aGVsbG8gd29ybGQgaGVsbG8=") == []
 
 
+def test_every_language_keeps_its_words(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_WORDS", 3)
+    rows = [("one two three four five six seven eight " * 3, "en"), ("ein zwei drei", "de")] * 2
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 10**6)
+    assert language_id.learn(spark.createDataFrame(rows, "text string, lang string")).languages == ["de", "en"]
+
+
 def test_every_copy_of_an_encoded_secret_is_found():
     hidden = base64.b64encode(b"password = made0up1for2tests").decode()  # made up for the test
     text = f"first: {hidden}\nagain: {hidden}\n"
