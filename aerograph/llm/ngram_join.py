@@ -92,6 +92,13 @@ def _shuffled(shingles: np.ndarray, order: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) & ~np.uint64(7) | np.uint64(order)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def prefixes(shingles: np.ndarray, n_shingles: int, whole: bool, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(places, frequent) under each order: the shingles a set must share one of, and which are frequent.
 
@@ -99,7 +106,7 @@ def prefixes(shingles: np.ndarray, n_shingles: int, whole: bool, frequent: np.nd
     """
     length = most_missing(n_shingles) + 1
     for first_order, ranked in ((0, shingles[: np.searchsorted(shingles, _THIRD)]), (ORDERS, shingles if whole else shingles[:0])):
-        often = np.isin(ranked, frequent)
+        often = _among(ranked, frequent)
         for order in range(first_order, first_order + ORDERS if len(ranked) else first_order):
             places = _shuffled(ranked, order)
             chosen = np.lexsort((places, often))[:length]
