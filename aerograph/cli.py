@@ -22,7 +22,6 @@ from pyspark.sql import SparkSession
 from aerograph import jobs
 from aerograph.plans import reports
 from aerograph.session import apply_recommended_conf
-from aerograph.sources import graphml_text
 
 GRAPHML_RUN = "graphml"
 
@@ -61,8 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set("aerograph.output.dir", args.output_dir)
 
     if args.job == GRAPHML_RUN:
-        files = graphml_text.read_files(spark, args.folder)
-        result = reports.graphml_file_report(files, args.output_prefix, datetime.now(timezone.utc))
+        result = reports.graphml_path_report(spark, args.folder, args.output_prefix, datetime.now(timezone.utc))
     else:
         result = names[args.job](spark, args.folder)
     if args.write:

@@ -21,7 +21,7 @@ from aerograph.operators.ordering import number_sorted_rows
 from aerograph.plans.elevations import elevations_by_country
 from aerograph.plans.routes import HUB_CODE, routes_to
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
-from aerograph.sources import graphml, graphml_text
+from aerograph.sources import graphml, graphml_files, graphml_text
 
 ROUTES_SUFFIX = "-b1.txt"
 ELEVATIONS_SUFFIX = "-b2.txt"
@@ -142,14 +142,30 @@ def quarantined_elements(spark: SparkSession, load_folder: str) -> DataFrame:
 def graphml_file_report(files: DataFrame, prefix: str, run_time: datetime, destination: str = HUB_CODE) -> DataFrame:
     """The whole run from GraphML files given as (shard, content) rows.
 
-    Files that aren't well-formed are rejected whole and listed in
-    ``<prefix><stamp>-rejected``; the parsed elements stay in
-    ``<prefix><stamp>-elements``.  Returns (output, line): the lines of both
-    reports and one ``[id,count]`` line per row of the three degree tables.
+    The parsed elements stay in ``<prefix><stamp>-elements``.  For the rest see
+    ``graphml_path_report``.
     """
     spark, run = files.sparkSession, prefix + stamp(run_time)
     graphml_text.parse_files(files).write.mode("errorifexists").parquet(f"{run}-elements")
-    shards, nodes, edges = graphml_text.element_tables(files, spark.read.parquet(f"{run}-elements"))
+    found = graphml_text.element_tables(files, spark.read.parquet(f"{run}-elements"))
+    return _report_with_degrees(spark, *found, prefix, run_time, destination)
+
+
+def graphml_path_report(spark: SparkSession, path: str, prefix: str, run_time: datetime, destination: str = HUB_CODE) -> DataFrame:
+    """The whole run from the GraphML files at ``path``, of any size.
+
+    Files that aren't well-formed are rejected whole and listed in
+    ``<prefix><stamp>-rejected``.  Returns (output, line): the lines of both
+    reports and one ``[id,count]`` line per row of the three degree tables.
+    """
+    found = graphml_files.read_elements(spark, path)
+    return _report_with_degrees(spark, found.shards, found.nodes, found.edges, prefix, run_time, destination)
+
+
+def _report_with_degrees(
+    spark: SparkSession, shards: DataFrame, nodes: DataFrame, edges: DataFrame, prefix: str, run_time: datetime, destination: str
+) -> DataFrame:
+    run = prefix + stamp(run_time)
     shards.where("NOT closed").select("shard").write.mode("errorifexists").parquet(f"{run}-rejected")
     lines = airport_graph_report(spark, shards, nodes, edges, prefix, run_time, destination)
     loaded, _ = graphml.read_written(spark, f"{run}-graph/edges", EDGE_COLUMNS)
