@@ -1,13 +1,15 @@
 """Helpers for iterative jobs: lineage cuts and the airport route network.
 
 Iterative algorithms (searches, label propagation, PageRank) re-plan a join
-per round.  Each round's state is checkpointed to the shared checkpoint folder
+per round.  Each round's state is stored in the shared checkpoint folder
 (``spark.checkpoint.dir``), so a lost executor recomputes one round, not the
 whole chain, and plans stay small.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,17 @@ from aerograph.session import checkpoint_dir
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Stores ``df`` as a table in the shared checkpoint folder and reads it from there.
+
+    A written table is computed once, where ``checkpoint()`` computes the last
+    stage twice.  It also ends the planner's size estimates: those of repeated joins
+    multiply, and after some rounds are too long to calculate with.  The tables stay
+    until the checkpoint folder is cleared.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def is_empty(df: DataFrame) -> bool:

@@ -1,9 +1,13 @@
 """The shortest set of routes that keeps the network as connected as it is.
 
-Every group of airports picks the first of the links that leave it; groups
-joined by picked links merge, and links inside a merged group drop out.  The
-number of groups at least halves each round.  Links have a strict order, so the
-picks never form a cycle and the result is unique.
+Links have a strict order, so the result is unique.  Two steps alternate:
+
+* Each task takes a share of the links in order and drops those whose ends its
+  earlier ones connect.  Such a link closes a cycle as the last one in order, so
+  it can't belong to the result.
+* Every group of airports picks the first of the links that leave it.  Groups
+  joined by picked links merge, and links inside a merged group drop out.  The
+  number of groups at least halves.
 """
 
 from __future__ import annotations
@@ -18,12 +22,12 @@ from pyspark.sql import functions as F
 from aerograph.graph import Graph
 from aerograph.operators.iteration import RouteNetwork, cut, is_empty
 
-# Links between groups that one task may finish; more go through another round.
-FEW_LINKS = 500_000
+# Links that one task looks at; there are always several tasks.
+LINKS_PER_TASK = 200_000
 
 
-def _take_in_order(between: DataFrame) -> DataFrame:
-    """The links of ``between`` (left, right, link) whose ends earlier ones don't connect, found in one task."""
+def _without_own_cycles(between: DataFrame, n_tasks: int) -> DataFrame:
+    """``between`` (left, right, link) without links whose ends earlier links of the same task connect."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: dict[int, int] = {}
@@ -40,10 +44,10 @@ def _take_in_order(between: DataFrame) -> DataFrame:
                 left, right = top(left), top(right)
                 taken.append(left != right)
                 group[left] = right
-            yield batch.select(["link"]).filter(pa.array(taken, pa.bool_()))
+            yield batch.filter(pa.array(taken, pa.bool_()))
 
-    ordered = between.select("left", "right", "link").repartition(1).sortWithinPartitions("link")
-    return ordered.mapInArrow(take, f"link {between.schema['link'].dataType.simpleString()}")
+    ordered = between.select("left", "right", "link").repartition(n_tasks, "link").sortWithinPartitions("link")
+    return ordered.mapInArrow(take, f"left bigint, right bigint, link {between.schema['link'].dataType.simpleString()}")
 
 
 def _merged_groups(picks: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def _merged_groups(picks: DataFrame) -> DataFrame:
         steps = longer.select("group", F.col("next").alias("merged"))
 
 
-def route_backbone(g: Graph, few_links: int = FEW_LINKS) -> DataFrame:
+def route_backbone(g: Graph, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(a, b, dist) per link of the backbone, a < b.
 
     A link joins two airports with a route either way; dist is its shortest
@@ -76,8 +80,9 @@ def route_backbone(g: Graph, few_links: int = FEW_LINKS) -> DataFrame:
     links = legs.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.min("dist").alias("dist"))
     order = F.struct(F.col("dist").isNull().alias("unknown"), "dist", "a", "b")
     between = cut(links.select(F.col("a").alias("left"), F.col("b").alias("right"), order.alias("link")))
-    picked = []
-    while between.count() > few_links:
+    picked = [between.select("link").limit(0)]
+    while n_links := between.count():
+        between = cut(_without_own_cycles(between, max(2, -(-n_links // links_per_task))))
         both = between.unionByName(between.select(F.col("right").alias("left"), F.col("left").alias("right"), "link"))
         first = both.groupBy(F.col("left").alias("group")).agg(F.min(F.struct("link", "right")).alias("first"))
         picks = cut(first.select("group", F.col("first.right").alias("other"), F.col("first.link").alias("link")))
@@ -88,7 +93,6 @@ def route_backbone(g: Graph, few_links: int = FEW_LINKS) -> DataFrame:
             between = between.join(names, end)
         ends = F.least("new_left", "new_right").alias("left"), F.greatest("new_left", "new_right").alias("right")
         between = cut(between.where("new_left != new_right").groupBy(*ends).agg(F.min("link").alias("link")))
-    picked.append(_take_in_order(between))
     return reduce(DataFrame.unionByName, picked).distinct().select("link.a", "link.b", "link.dist")
 
 

@@ -1,8 +1,9 @@
 """Connected components of the airport route network.
 
-Both algorithms propagate the smallest id along legs, frontier by frontier:
-a round only joins the edges of nodes whose label changed in the previous
-round, and every round's labels are checkpointed.
+Weak components come from star contraction, in a logarithmic number of rounds.
+Strong ones propagate the smallest id along legs, frontier by frontier: a round
+only joins the edges of nodes whose label changed in the previous round, and
+every round's labels are checkpointed.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.graph import Graph
+from aerograph.operators.contraction import connected
 from aerograph.operators.iteration import RouteNetwork, cut, is_empty
 from aerograph.operators.skew import skew_join
 
@@ -53,9 +55,8 @@ def propagate_min(
 def weakly_connected_components(g: Graph) -> DataFrame:
     """Per node: the smallest node id of its component, direction ignored."""
     net = RouteNetwork(g)
-    labels = net.nodes.select("id", F.col("id").alias("label"))
-    result = propagate_min(net.undirected_pairs(), labels, net.hot)
-    return result.select("id", F.col("label").alias("component"))
+    roots = connected(net.pairs.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return net.nodes.join(roots, F.col("id") == F.col("node"), "left").select("id", F.coalesce("root", "id").alias("component"))
 
 
 def _trim(nodes: DataFrame, legs: DataFrame) -> tuple[DataFrame, DataFrame]:

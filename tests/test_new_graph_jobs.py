@@ -33,8 +33,8 @@ def test_cleaning_again_changes_nothing(spark, data_root, scratch_dir):
     assert normalise(cleaning.as_elements(twice).collect()) == normalise(cleaning.as_elements(once).collect())
 
 
-@pytest.mark.parametrize("scale,few_links", [("odd", backbone.FEW_LINKS), ("sf0.001", 0)])
-def test_backbone_takes_links_in_order(spark, data_root, scale, few_links):
+@pytest.mark.parametrize("scale,links_per_task", [("odd", backbone.LINKS_PER_TASK), ("sf0.001", 50)])
+def test_backbone_takes_links_in_order(spark, data_root, scale, links_per_task):
     folder, group, expected = f"{data_root}/{scale}", {}, []
 
     def top(node):
@@ -46,7 +46,7 @@ def test_backbone_takes_links_in_order(spark, data_root, scale, few_links):
         if top(a) != top(b):
             group[top(a)] = top(b)
             expected.append((a, b, dist))
-    assert_same(backbone.route_backbone(read_graph(spark, folder), few_links).collect(), expected)
+    assert_same(backbone.route_backbone(read_graph(spark, folder), links_per_task).collect(), expected)
 
 
 def test_no_airports(spark):
