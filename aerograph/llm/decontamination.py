@@ -1,10 +1,12 @@
-"""Finds benchmark items inside documents, edited copies included.
-
-Item-sized windows of a document get SimHash fingerprints; fingerprints are cut
-into blocks so that any two within the radius share one; candidates are then
-compared exactly by their five-word shingles, repeats weighing as often as they
-occur.  Only windows that share a shingle with some item are fingerprinted,
-since no other can reach the similarity.  Everything runs as column functions.
+"""Finds benchmark items inside documents, edited and rearranged copies included.
+
+A document can only hold an item if some window of the item's size shares eight
+ninths of its shingles with the item, and then the window that starts at the
+first of them does so too.  Those windows get SimHash fingerprints, whose blocks
+must agree with the item's in at least one place, as they do for any two
+fingerprints within the radius.  What is left is compared exactly by five-word
+shingles, repeats weighing as often as they occur.  Everything runs as column
+functions.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerograph.llm.rows import without_ids
+from aerograph.llm.rows import numbered, without_ids
 from aerograph.operators.iteration import cut
 
 SHINGLE_WORDS = 5
@@ -22,16 +24,15 @@ MIN_SIMILARITY = 0.8
 # 3; one more block than this many bits guarantees that they share a block.
 MAX_BITS = 24
 
-# Of two windows of equal size and similarity 0.8, at most 1 shingle in 9 is not
-# shared, so every fourth shingle of a document still hits a shared one.  Items of
-# fewer shingles than that lower the stride.
-ANCHOR_STRIDE = 4
+# At most one shingle in nine of a window is not shared, so every fourth shingle of
+# a document still hits a shared one.  Items of fewer shingles than that lower the stride.
+STRIDE = 4
 
 # Benchmarks up to this many shingles are shipped to every task; larger ones are
 # matched by a shuffle.
 BROADCAST_SHINGLES = 500_000
-# The same for the places where a document shares a shingle with an item.
-BROADCAST_SPOTS = 500_000
+# The same for the documents that share a shingle with an item.
+BROADCAST_DOCUMENTS = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -68,7 +69,7 @@ def _simhash(shingles: str) -> Column:
 
 
 def _blocks(fingerprint: str, n_blocks: int = MAX_BITS + 1) -> Column:
-    """(block number, its bits) for consecutive blocks of the fingerprint."""
+    """(block number, its bits) for consecutive blocks of the fingerprint; more of them than bits may differ."""
     edges = [64 * i // n_blocks for i in range(n_blocks + 1)]
     cut_out = lambda a, b: F.shiftrightunsigned(F.col(fingerprint), a).bitwiseAND(F.lit((1 << (b - a)) - 1))
     return F.array(*[
@@ -104,39 +105,42 @@ def find_leaks(
     document shorter than the item is compared whole.  Null or wordless texts
     and items match nothing; rows that repeat a key count as one document.
     """
-    items = cut(_items(benchmark, item, item_text))
-    lengths = items.where("item_words > 0").select(F.size("item_shingles").alias("n"))
-    n_shingles, least = lengths.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.min("n"), F.lit(1))).first()
-    stride = min(ANCHOR_STRIDE, least)
+    items = cut(_items(benchmark, item, item_text).where("item_words > 0").withColumn("n_item", F.size("item_shingles")))
+    n_shingles, least = items.agg(F.coalesce(F.sum("n_item"), F.lit(0)), F.coalesce(F.min("n_item"), F.lit(1))).first()
     small = F.broadcast if n_shingles <= BROADCAST_SHINGLES else (lambda df: df)
+    anchors = items.select("item_id", "n_item", F.explode("item_shingles").alias("shingle")).distinct()
 
-    # The outer forms of explode keep the optimizer from adding a filter that would
+    # Documents that share no shingle with any item are out after one look at every fourth one.
+    # The outer form of explode keeps the optimizer from adding a filter that would
     # compute the exploded array a second time, element by element.
-    anchors = items.select("item_words", F.posexplode("item_shingles").alias("item_at", "shingle")).distinct()
-    words = docs.select(F.col(key).alias("key"), _words(F.col(text)).alias("words"))
-    placed = words.select("key", F.size("words").alias("size"), F.posexplode_outer(_shingles("words", stride)).alias("at", "shingle"))
-    start = F.greatest(F.least(F.col("at") * stride - F.col("item_at"), F.col("size") - F.col("item_words")), F.lit(0))
-    spots = cut(
-        placed.join(small(anchors), "shingle").select("key", "item_words", start.alias("start_word")).distinct()
-    )
-
-    # The words are read again for the few documents that have a spot, instead of
-    # travelling beside every shingle.
-    few = F.broadcast if spots.limit(BROADCAST_SPOTS + 1).count() <= BROADCAST_SPOTS else (lambda df: df)
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    looked_at = named.select("key", F.explode_outer(_shingles(_words(F.col("text")), min(STRIDE, least))).alias("shingle"))
+    suspects = cut(looked_at.join(small(anchors.select("shingle").distinct()), "shingle", "left_semi").select(F.col("key").alias("suspect")).distinct())
+    few = F.broadcast if suspects.count() <= BROADCAST_DOCUMENTS else (lambda df: df)
+    texts = named.join(few(suspects), F.col("key").eqNullSafe(F.col("suspect")), "left_semi").select("key", _words(F.col("text")).alias("words"))
+    texts = cut(texts.select("key", F.size("words").alias("size"), _shingles("words").alias("shingles"), F.monotonically_increasing_id().alias("row")))
+
+    # The places where a document shares shingles with an item, in order.
+    shared = texts.select("row", F.posexplode("shingles").alias("at", "shingle")).join(small(anchors), "shingle")
+    places = shared.groupBy("row", "item_id", "n_item").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    found = texts.join(places, "row").withColumn("n_window", F.least(F.size("shingles"), "n_item"))
+    needed = F.ceil((F.col("n_window") + F.col("n_item")) * MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-9).cast("int")
+    found = found.withColumn("needed", needed).where("size(at) >= needed")
+    last = F.size("shingles") - F.col("n_window")
+    full = lambda s, k: (s <= last) & (F.get("at", k + F.col("needed") - 1) < s + F.col("n_window"))
+    at_end = F.when(F.element_at("at", -F.col("needed")) >= last, F.array(last)).otherwise(F.array().cast("array<int>"))
+    starts = F.array_union(F.filter("at", full), at_end)
     windows = (
-        docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-        .join(few(spots), F.col("_key").eqNullSafe(F.col("key")))
-        .select("key", "item_words", "start_word", F.slice(_words(F.col("_text")), F.col("start_word") + 1, F.col("item_words")).alias("window"))
-        .select("key", "item_words", "start_word", F.size("window").alias("n_words"), _shingles("window").alias("window_shingles"))
-        .withColumn("window_print", _simhash("window_shingles"))
+        found.select("key", "item_id", "size", "n_window", "shingles", F.explode(starts).alias("start_word"))
+        .withColumn("window_shingles", F.slice("shingles", F.col("start_word") + 1, F.col("n_window")))
+        .drop("shingles")
     )
-    windows = cut(windows)
-    candidates = (
-        windows.withColumn("block", F.explode_outer(_blocks("window_print")))
-        .join(small(items.withColumn("block", F.explode_outer(_blocks("item_print")))), ["item_words", "block"])
-        .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= MAX_BITS)
+    windows = cut(windows.withColumn("window_print", _simhash("window_shingles")))
+    candidates = windows.join(small(items), "item_id").where(
+        F.arrays_overlap(_blocks("window_print"), _blocks("item_print"))
+        & (F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= MAX_BITS)
     )
-    best = F.max(F.struct("similarity", (-F.col("start_word")).alias("start"), "n_words"))
+    best = F.max(F.struct("similarity", (-F.col("start_word")).alias("start"), F.least("size", "item_words").alias("n_words")))
     return (
         candidates.withColumn("similarity", _weighted_similarity("window_shingles", "item_shingles"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
@@ -148,10 +152,11 @@ def find_leaks(
     )
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = cut(find_leaks(docs, benchmark, key, text).select(key).distinct())
-    return without_ids(docs, leaked, key)
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item."""
+    rows, number = numbered(docs)
+    leaked = cut(find_leaks(rows, benchmark, number, text).select(number).distinct())
+    return without_ids(rows, leaked, number).select(docs.columns)
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerograph.llm.groups import name_components
 from aerograph.operators.contraction import connected
 from aerograph.operators.iteration import cut
 from aerograph.session import checkpoint_dir
@@ -275,23 +276,16 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     nodes = cut(
         sets.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("key").alias("first_key"), F.min("text_hash").alias("text_hash"), F.min("n_shingles").alias("n_shingles"))
+        .agg(F.min("key").alias("first_key"), F.min("text_hash").alias("text_hash"), F.min("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
     )
     clusters = connected(_candidates(sets))
     # A cluster's root stands for itself.
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     clustered = nodes.join(clusters, nodes["digest"] == clusters["node"]).select("digest", "text_hash", "n_shingles", F.col("root").alias("cluster"))
 
-    names = nodes.select("digest", F.struct(F.col("first_key").isNull().alias("unnamed"), F.col("first_key").alias("key"), "digest").alias("name"))
-    links = _links(docs, text, clustered)
-    for end in "ab":
-        links = links.join(names.toDF(end, f"name_{end}"), end)
-    roots = connected(links.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")))
-    moved = roots.select(F.col("node.digest").alias("digest"), F.col("root.key").alias("smallest"))
-    of_set = nodes.join(moved, "digest", "left").select("digest", F.coalesce("smallest", "first_key").alias("component"))
-    return sets.join(of_set, "digest", "left").select(
-        "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key")).alias("component")
-    )
+    named = name_components(sets.select("key", "n_shingles", "digest"), nodes, _links(docs, text, clustered), "digest")
+    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key")).alias("component")
+    return named.select("key", "n_shingles", component)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerograph.operators.iteration import cut
+
 # Ids up to this many are shipped to every task; more are matched by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -19,6 +21,14 @@ def where_computed(df: DataFrame, condition: str) -> DataFrame:
     return placed.where(f"_partition >= 0 AND ({condition})").drop("_partition")
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number per row, stored so that it is the same in every pass, and the number's column name."""
+    name = "row_number"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return cut(docs.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the one-column ``ids``.
 

@@ -10,7 +10,6 @@ corpus, which has no bound that would allow broadcasting them.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -20,9 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerograph.llm.rows import without_ids
+from aerograph.llm.groups import name_components
+from aerograph.llm.rows import numbered, without_ids
 from aerograph.operators.iteration import cut
-from aerograph.session import checkpoint_dir
+from aerograph.operators.skew import is_small
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -30,6 +30,8 @@ HASH_SEED = 42
 
 # Fingerprints a shard should hold when they are spread evenly.
 SHARD_SIZE = 64
+# A shard that holds more of them is searched in parts.
+CROWDED = 512
 # Tree edges followed at a time; bounds memory, not results.
 FRONTIER = 1 << 20
 
@@ -160,7 +162,15 @@ def near_links(distinct: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     masks = block_masks(distinct.count(), radius)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
-    dealt = distinct.select("fingerprint", F.explode(keys).alias("shard")).repartition("shard").sortWithinPartitions("shard")
+    dealt = distinct.select("fingerprint", F.explode(keys).alias("shard"))
+    # A crowded shard is cut into parts, and every two parts meet in a shard of their own.
+    crowded = dealt.groupBy("shard").agg(F.ceil(F.count("*") / CROWDED).cast("int").alias("n_parts")).where("n_parts > 1")
+    crowded = cut(crowded)
+    dealt = dealt.join(F.broadcast(crowded) if is_small(crowded) else crowded, "shard", "left")
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    parts = dealt.select("fingerprint", "shard", F.pmod(F.xxhash64("fingerprint"), n_parts).alias("own"), F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("other"))
+    pair = F.xxhash64("shard", F.least("own", "other"), F.greatest("own", "other")).alias("shard")
+    dealt = parts.select("fingerprint", pair).repartition("shard").sortWithinPartitions("shard")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints, shards = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -181,41 +191,6 @@ def near_links(distinct: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     return dealt.mapInArrow(search, "a bigint, b bigint").distinct()
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b); root is the component's smallest node.
-
-    Alternates two steps: hang every larger neighbour, then every smaller one,
-    on the smallest neighbour.  Paths shrink to stars in a logarithmic number of
-    rounds.  Hubs are pre-aggregated, and their joins are split by adaptive
-    execution.
-    """
-
-    def star(edges: DataFrame, large: bool) -> DataFrame:
-        if large:
-            edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = edges.groupBy(F.col("a").alias("center")).agg(F.min("b").alias("least"))
-        least = least.select("center", F.least("least", "center").alias("least"))
-        hung = edges.join(least, edges["a"] == least["center"])
-        if large:
-            moved = hung.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-        else:
-            moved = hung.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-                least.select(F.col("center").alias("a"), F.col("least").alias("b"))
-            )
-        return moved.where(F.col("a") != F.col("b")).distinct()
-
-    def summary(edges: DataFrame) -> tuple:
-        digest = F.xxhash64("a", "b").cast("decimal(20,0)")
-        return tuple(edges.agg(F.count("*"), F.sum(digest)).first())
-
-    edges = cut(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    before, now = None, summary(edges)
-    while now != before:
-        edges = cut(star(star(edges, large=True), large=False))
-        before, now = now, summary(edges)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-
-
 def group_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", radius: int = MAX_BITS) -> DataFrame:
     """(key, fingerprint, component) for every row; component is the smallest key reachable.
 
@@ -225,32 +200,22 @@ def group_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", radius
     equal keys each get a row.
     """
     prints = cut(fingerprints(docs, key, text))
-    distinct = cut(prints.groupBy("fingerprint").agg(F.min("key").alias("first_key")))
-    roots = connected(near_links(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_key", F.coalesce("root", "fingerprint").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_key").alias("component"))
-    of_print = rooted.join(smallest, "root").select("fingerprint", "component")
-    return prints.join(of_print, "fingerprint").select("key", "fingerprint", "component")
+    distinct = cut(prints.groupBy("fingerprint").agg(F.min("key").alias("first_key"), F.count("*").alias("n_rows")))
+    links = near_links(distinct.select("fingerprint"), radius)
+    return name_components(prints, distinct, links, "fingerprint").select("key", "fingerprint", "component")
 
 
 def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest key.
 
     Keys may repeat or be null: of rows with the smallest key one stays, and a
-    null key counts as the largest.  Rows are told apart by a number that is
-    stored with them in a new folder below the checkpoint folder, so it is the
-    same in every pass.
+    null key counts as the largest.
     """
-    spark = docs.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    rows, number = numbered(docs)
+    rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(number).alias("row"))
     groups = group_texts(rows.select(rank.alias("rank"), F.col(text).alias("text")), "rank", "text")
     spare = cut(groups.where(F.col("key.row") != F.col("component.row")).select("key.row"))
-    return without_ids(rows, spare, "_row").select(docs.columns)
+    return without_ids(rows, spare, number).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

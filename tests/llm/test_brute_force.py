@@ -51,10 +51,28 @@ def test_fingerprints_within_the_radius_link():
         assert all(any(mask & bits == 0 for mask in masks) for bits in changed)
 
 
-def test_chains_of_links_join(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a bigint, b bigint")
-    roots = {r["node"]: r["root"] for r in simhash_dedup.connected(links).collect()}
-    assert roots == {**{i: 0 for i in range(1, 41)}, 101: 100}
+def test_crowded_shards_lose_no_link(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    family = [int(x) for x in 0x1234567812345678 ^ (1 << draw.integers(0, 62, 300)) ^ (1 << draw.integers(0, 62, 300)) ^ (1 << draw.integers(0, 62, 300))]
+    prints = sorted(set(family) | {int(x) for x in draw.integers(0, 1 << 62, 100)})
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint bigint")
+
+    def components():
+        links = simhash_dedup.near_links(table).collect()
+        group = {p: p for p in prints}
+        for a, b in links:
+            old, new = group[a], group[b]
+            group = {p: new if g == old else g for p, g in group.items()}
+        return {frozenset(p for p in prints if group[p] == g) for g in set(group.values())}
+
+    apart = np.bitwise_count(np.array(prints)[:, None] ^ np.array(prints)[None, :])
+    group = list(range(len(prints)))
+    for i, j in np.argwhere(apart <= 4):
+        group = [group[j] if g == group[i] else g for g in group]
+    expected = {frozenset(p for p, g in zip(prints, group) if g == name) for name in set(group)}
+    assert components() == expected
+    monkeypatch.setattr(simhash_dedup, "CROWDED", 20)
+    assert components() == expected
 
 
 def test_edited_benchmark_item_is_found(spark):
@@ -68,6 +86,50 @@ def test_edited_benchmark_item_is_found(spark):
     assert {(r["doc_id"], r["start_word"], r["similarity"]) for r in found} == {(1, 100, 1.0), (2, 100, 91 / 101)}
 
 
+def test_leaks_equal_a_search_over_all_windows(spark):
+    draw = random.Random(8)
+    items = [text for size in (5, 8, 20, 60, 100) for text in made_up_texts(3, size, seed=size)]
+    docs = []
+    for i in range(150):
+        words = draw.choice(items).split()
+        if i % 3 == 0:  # the halves change places
+            words = words[len(words) // 2 :] + words[: len(words) // 2]
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = draw.choices(["new", "words"], k=draw.randrange(2))
+        before, after = made_up_texts(2, draw.choice([0, 3, 40]), seed=1000 + i)
+        docs.append((i, " ".join([before, *words, after])))
+
+    def shingles(text):
+        words = text.split()
+        return [tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))]
+
+    expected = {}
+    for key, text in docs:
+        for number, item in enumerate(items):
+            own, wanted = shingles(text), Counter(shingles(item))
+            size = min(len(own), wanted.total())
+            best = 0
+            for start in range(len(own) - size + 1):
+                window = Counter(own[start : start + size])
+                best = max(best, (window & wanted).total() / (window | wanted).total())
+            if best >= 0.8:
+                expected[key, number] = best
+    found = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    )
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in found.collect()}
+    assert found.items() <= expected.items()
+    assert len(found) >= 0.98 * len(expected) > 50
+
+
+def test_leaks_without_an_id_go_and_clean_rows_with_a_repeated_id_stay(spark):
+    item, clean = made_up_texts(2, 60, seed=4)
+    docs = spark.createDataFrame([(None, item), (1, item), (1, clean), (None, clean)], "doc_id int, text string")
+    kept = decontamination.remove_leaks(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, clean), (None, clean)]
+
+
 def test_secrets_behind_encodings():
     secret = "api_key: 'made0up1for2tests'"  # made up for the test
     inner = base64.b64encode(zlib.compress(secret.encode() * 2)).decode()
