@@ -114,7 +114,8 @@ def find_leaks(
     # The outer form of explode keeps the optimizer from adding a filter that would
     # compute the exploded array a second time, element by element.
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    looked_at = named.select("key", F.explode_outer(_shingles(_words(F.col("text")), min(STRIDE, least))).alias("shingle"))
+    split_up = named.select("key", _words(F.col("text")).alias("words"))
+    looked_at = split_up.select("key", F.explode_outer(_shingles("words", min(STRIDE, least))).alias("shingle"))
     suspects = cut(looked_at.join(small(anchors.select("shingle").distinct()), "shingle", "left_semi").select(F.col("key").alias("suspect")).distinct())
     few = F.broadcast if suspects.count() <= BROADCAST_DOCUMENTS else (lambda df: df)
     texts = named.join(few(suspects), F.col("key").eqNullSafe(F.col("suspect")), "left_semi").select("key", _words(F.col("text")).alias("words"))
