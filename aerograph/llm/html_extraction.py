@@ -35,6 +35,13 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 # Their content is never text of the page.
 HIDDEN_TAGS = frozenset("script style template noscript title textarea select button iframe object svg".split())
 
+# Tags that end an open one without an end tag, unless a container lies between.
+_ENDS = {
+    "p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",),
+    "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+}
+CONTAINERS = frozenset("ul ol dl table div section article main aside nav header footer form body blockquote".split())
+
 
 @dataclass
 class Block:
@@ -84,12 +91,16 @@ def leaf_blocks(page: str | None) -> list[Block]:
                 if above[depth][0] == name:
                     del above[depth:]
                     break
-        elif name in HIDDEN_TAGS:
+        elif name in HIDDEN_TAGS and not tag[3].endswith("/"):
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(source, at)
             at = end.end() if end else len(source)
         elif name not in VOID_TAGS and not tag[3].endswith("/"):
-            if name == "p" and above and above[-1][0] == "p":
-                above.pop()
+            for depth in range(len(above) - 1, -1, -1):
+                if above[depth][0] in _ENDS.get(name, ()):
+                    del above[depth:]
+                    break
+                if above[depth][0] in CONTAINERS:
+                    break
             named = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[3])).lower()
             if name in BLOCK_TAGS or name == "a":
                 above.append((name, [f"in={name}", *(f"named={word}" for word in re.findall("[a-z]+", named))]))
@@ -124,7 +135,7 @@ class ChainField:
             labels.append(before[labels[-1]])
         return labels[::-1]
 
-    def learn(self, pages: list[tuple[list[Block], list[int]]], passes: int = 12, rate: float = 0.2, decay: float = 1e-3) -> None:
+    def learn(self, pages: list[tuple[list[Block], list[int]]], passes: int = 20, rate: float = 0.2, decay: float = 1e-4) -> None:
         """Climbs the likelihood of the pages' labels, one page at a time."""
         log_sum = lambda a, b: max(a, b) + math.log1p(math.exp(-abs(a - b)))
         for _ in range(passes):
@@ -159,6 +170,8 @@ class ChainField:
 _BEFORE = ("nav", "header", 'div class="menu"', 'div id="navbar"', 'ul class="navigation"', 'div class="banner"', 'div class="cookie notice"', 'div role="navigation"', 'div class="breadcrumb"')
 _ASIDE = ("aside", 'div class="ad"', 'div class="advert"', 'div class="sidebar"', 'div class="sponsored promo"', 'div class="related links"', 'div class="share social"', 'div class="popup consent"', "form", 'div class="newsletter signup"')
 _AFTER = ("footer", 'div class="comments"', 'section id="comments"', 'div class="comment reply"', 'div id="footer"', 'div class="copyright legal"', 'div role="contentinfo"')
+# Readers' comments stand behind the article or inside it.
+_COMMENTS = ('div class="comments"', 'section id="comments"', 'ol class="comment list"', 'div class="comment reply"')
 _MAIN = ("article", "main", 'div class="content"', 'div id="article"', 'div class="post body"', 'section class="story entry"', 'div role="main"')
 
 
@@ -190,6 +203,8 @@ def labelled_pages(n_pages: int = 400, seed: int = 0) -> list[tuple[str, list[in
         parts.append(f"<{main}>")
         for opening in ["section", *draw.sample(_ASIDE, draw.randint(0, 1)), "div"][: draw.randint(1, 3)]:
             region(opening, BOILERPLATE if opening in _ASIDE else MAIN)
+        for opening in draw.sample(_COMMENTS, draw.randint(0, 1)):
+            region(opening, BOILERPLATE)
         parts.append(f"</{main.split()[0]}>")
         for opening in draw.sample(_ASIDE, draw.randint(0, 2)) + draw.sample(_AFTER, draw.randint(0, 3)):
             region(opening, BOILERPLATE)

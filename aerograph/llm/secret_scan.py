@@ -238,14 +238,17 @@ def _decoded(layer: Layer) -> Iterator[Layer | Span]:
                         yield Layer(plain.decode("latin-1"), layer, [(0, *span, False)])
 
 
-def _without_repeats(text: str, found: set[Span]) -> set[Span]:
-    """``found`` without spans of several lines whose lines are all found, and without lines of other such spans."""
+def _without_repeats(text: str, found: set[Span], plain: set[Span]) -> set[Span]:
+    """``found`` without spans of several lines whose lines are all found, and without lines of other such spans.
+
+    ``plain`` spans, of secrets that stand in the open, always stay.
+    """
     repeats = set()
     for kind, start, end in found:
         if "\n" in text[start:end]:
             lines = {(kind, start + m.start(), start + m.end()) for m in re.finditer(r"\S+", text[start:end])}
             repeats |= {(kind, start, end)} if lines <= found else lines
-    return found - repeats
+    return found - (repeats - plain)
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -272,7 +275,7 @@ def find_secrets(text: str | None) -> list[Span]:
                 todo.append(inner)
             else:
                 found.add((inner[0], *layer.origin(*inner[1:])))
-    return sorted(_without_repeats(text or "", found), key=_order)
+    return sorted(_without_repeats(text or "", found, set(plain_secrets(text or ""))), key=_order)
 
 
 def _order(span: Span) -> tuple[int, int, int]:

@@ -256,3 +256,27 @@ def test_page_text():
     assert all(field.decode(html_extraction.leaf_blocks(page)) == labels for page, labels in pages)
     page = "<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One<b> two</b>\n three.<script>x='</p>'</script></article><footer>&copy; us</footer>"
     assert html_extraction.main_text(page, field) == "A & B One two three."
+
+
+def test_lines_that_are_secrets_themselves_stay():
+    # Base64 of made-up hex secrets over several lines, where some lines look like secrets themselves.
+    data = b"key: " + b"0123456789abcdef" * 4
+    lines = [f"{i:x}" * 32 for i in range(2, 5)]
+    text = "\n".join([*lines, base64.b64encode(data).decode(), *lines])
+    assert set(secret_scan.plain_secrets(text)) <= set(secret_scan.find_secrets(text))
+    assert secret_scan._without_repeats(text, {("hex", 0, 32), ("hex", 0, 65)}, {("hex", 0, 32)}) >= {("hex", 0, 32)}
+
+
+def test_comments_inside_the_article_go_and_text_behind_empty_pictures_stays():
+    field = html_extraction.trained_field()
+    story = "The council met on Monday to discuss the new bridge over the river, and agreed to build it next year."
+    page = f"<article><p>{story}</p><svg/><p>{story}</p><div class='comments'><p>Reader says hi.</p></div></article>"
+    assert html_extraction.main_text(page, field) == f"{story} {story}"
+
+
+def test_open_list_items_take_linear_time():
+    blocks = html_extraction.leaf_blocks("<ul>" + "<li>one item" * 4000 + "</ul>")
+    assert len(blocks) == 4000 and all(block.features.count("in=li") == 1 for block in blocks)
+    assert len({len(block.features) for block in blocks}) <= 2
+    nested = html_extraction.leaf_blocks("<ul><li>a<ul class='inner'><li>b<li>c</ul><li>d</ul>")
+    assert ["named=inner" in block.features for block in nested] == [False, True, True, False]
