@@ -24,6 +24,7 @@ from aerograph.plans import (
     components,
     distances,
     elevations,
+    link_repair,
     nearest,
     network,
     prediction,
@@ -448,6 +449,11 @@ def clean_graph(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.as_elements(cleaning.write_clean_graph(spark, read_graph(spark, folder), _run_folder(spark, "clean_graph")))
 
 
+def airport_link_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the edge table with missing country and continent links added; return what was found per missing link."""
+    return link_repair.repair_links(read_graph(spark, folder), _run_folder(spark, "airport_link_repair"))
+
+
 def graphml_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed graph as GraphML files and read them back.
 
