@@ -17,6 +17,7 @@ Three things keep the work in proportion to the texts:
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -235,9 +236,13 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
     """Links (a, b) between digests of similar sets; ``nodes`` holds (digest, text_hash, n_shingles, cluster)."""
-    sizes = nodes.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles")).where("texts > 1")
+    # Similar sets have sizes of the same or the next band, so a cluster is compared by band.
+    band = F.floor(F.log("n_shingles") / -math.log(MIN_PERCENT / 100 * 0.999))
+    banded = nodes.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("group", F.xxhash64("cluster", "band"))
+    sizes = banded.groupBy("group").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles")).where("texts > 1")
     n_blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    members = cut(nodes.join(sizes.select("cluster", n_blocks.alias("n_blocks")), "cluster"))
+    placed = banded.join(sizes.select("group", n_blocks.alias("n_blocks")), "group")
+    members = cut(placed.groupBy("digest", "text_hash").agg(F.collect_list(F.struct("group", "n_blocks")).alias("groups")))
     few = F.broadcast if members.count() <= BROADCAST_MEMBERS else (lambda df: df)
     texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(few(members), "text_hash")
 
@@ -246,15 +251,16 @@ def _links(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             kept = _unseen(batch, batch.column(1), seen)
             sets = pa.array([shingle_set(t.as_py()).tobytes() for t in kept.column(0)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*kept.columns[1:], sets], names=["digest", "cluster", "n_blocks", "shingles"])
+            yield pa.RecordBatch.from_arrays([*kept.columns[1:], sets], names=["digest", "groups", "shingles"])
 
-    sets = texts.select("text", "digest", "cluster", "n_blocks").mapInArrow(
-        fetch, "digest bigint, cluster bigint, n_blocks int, shingles binary"
+    sets = texts.select("text", "digest", "groups").mapInArrow(
+        fetch, "digest bigint, groups array<struct<group:bigint,n_blocks:int>>, shingles binary"
     )
+    sets = sets.select("digest", "shingles", F.inline("groups"))
     own = F.pmod(F.xxhash64("digest"), F.col("n_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
-    dealt = sets.select("digest", "cluster", "shingles", own.alias("own"), other)
-    dealt = dealt.select("digest", "shingles", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    dealt = sets.select("digest", "shingles", "group", own.alias("own"), other)
+    dealt = dealt.select("digest", "shingles", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(group: pa.Table) -> pa.Table:
         found = dict(zip(group["digest"].to_pylist(), group["shingles"].to_pylist()))
@@ -262,7 +268,7 @@ def _links(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
         links = list(linked([np.frombuffer(found[d], np.uint64) for d in digests]))
         return pa.table({end: pa.array([digests[link[k]] for link in links], pa.int64()) for k, end in enumerate("ab")})
 
-    return dealt.groupBy("cluster", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    return dealt.groupBy("group", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
