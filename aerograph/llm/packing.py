@@ -25,7 +25,7 @@ MAX_SLACK = 0.02
 ID_BYTES = 4
 
 # Documents encoded at a time; bounds memory, not results.
-BATCH_TEXTS = 500
+BATCH_TEXTS = 1000
 
 
 def cut_lengths(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -112,8 +112,8 @@ def pack(
         for whole in batches:
             id_type = whole.schema.field(0).type
             for at in range(0, whole.num_rows, BATCH_TEXTS):
-                keys, texts = (column.to_pylist() for column in whole.slice(at, BATCH_TEXTS).columns)
-                done = [piece for k, ids in zip(keys, encode(texts)) for piece in packer.add(k, ids + end)]
+                keys, texts = whole.slice(at, BATCH_TEXTS).columns
+                done = [piece for k, ids in zip(keys.to_pylist(), encode(texts)) for piece in packer.add(k, ids + end)]
                 if done:
                     yield rows(done)
         if done := list(packer.finish()):

@@ -29,7 +29,7 @@ RECORD_BYTES = SEQUENCE_IDS * 2 + 1
 RECORDS_PER_SHARD = 4096
 ORDER_KEY = 2024
 ROUNDS = 6
-BATCH_TEXTS = 500
+BATCH_TEXTS = 1000
 
 
 def training_place(numbers: np.ndarray, n_sequences: int, key: int = ORDER_KEY) -> np.ndarray:
@@ -58,7 +58,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[np
     end = END_OF_TEXT.to_bytes(4, "little")
     for whole in batches:
         for at in range(0, whole.num_rows, BATCH_TEXTS):
-            ids = b"".join(part for text in encode(whole.column(0).slice(at, BATCH_TEXTS).to_pylist()) for part in (text, end))
+            ids = b"".join(part for text in encode(whole.column(0).slice(at, BATCH_TEXTS)) for part in (text, end))
             rest = np.concatenate([rest, np.frombuffer(ids, "<u4").astype(ID_TYPE)])
             full = len(rest) // SEQUENCE_IDS * SEQUENCE_IDS
             if full:

@@ -7,6 +7,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from tokenizers import Tokenizer
 
 from aerograph.llm import decontamination, html_extraction, language_id, packing, quality_rules, secret_scan, sharding, simhash_dedup, token_shards, url_filter
 from aerograph.llm.token_ids import WordEncoder, default_tokenizer
@@ -209,9 +211,16 @@ def test_shards_are_balanced_and_numbered(spark):
 
 def test_word_encoder_equals_the_tokenizer():
     texts = ["Don't STOP, it's 12.5% off!!", "naïve Ünder. <|endoftext|> x;y ...", "a b\x1cc d é.", "", "Thé. The. THE?!", "don'T. 'S 's!"]
+    signs = [*"aBéÉİıßẞΣς'1½_<|> \n.,&~中ſÅ😀", "'s", "\u0301", "\x1c", "\u3000", "ﬁ", "the", "THE", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts += ["".join(random.Random(i).choices(signs, k=1 + i % 12)) for i in range(20_000)]
+    encoder, tokenizer = WordEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_word_encoder_on_nothing():
     encoder = WordEncoder(default_tokenizer())
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([], pa.string())) == [] and encoder.encode(pa.array([None, "", " "])) == [b""] * 3
 
 
 def test_sequences_are_full():
@@ -234,7 +243,7 @@ def test_token_shards_round_trip(spark, scratch_dir):
     by_place = {r["place"]: r["ids"] for r in rows}
     order = token_shards.training_place(np.arange(n), n)
     stream = np.frombuffer(b"".join(by_place[int(p)] for p in order), token_shards.ID_TYPE)
-    encoded = WordEncoder(default_tokenizer()).encode(texts)
+    encoded = WordEncoder(default_tokenizer()).encode(pa.array(texts, pa.string()))
     expected = np.concatenate([np.append(np.frombuffer(ids, "<u4"), 1) for ids in encoded])
     assert (stream[: len(expected)] == expected).all() and (stream[len(expected) :] == 1).all()
     assert token_shards.read_shards(spark, f"{scratch_dir}/shards", n - 2).count() == 2
