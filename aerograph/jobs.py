@@ -21,7 +21,9 @@ from aerograph.plans import (
     approximate,
     backbone,
     cleaning,
+    closeness,
     components,
+    detours,
     distances,
     elevations,
     link_repair,
@@ -30,6 +32,7 @@ from aerograph.plans import (
     prediction,
     quality,
     ranking,
+    refresh,
     reports,
     routes,
     traversal,
@@ -385,6 +388,16 @@ def route_backbone(spark: SparkSession, folder: str) -> DataFrame:
     return backbone.route_backbone(read_graph(spark, folder))
 
 
+def route_detours(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortest one-stop detour for every pair of airports with a route."""
+    return detours.route_detours(read_graph(spark, folder))
+
+
+def airport_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of airports each airport reaches, and flights it takes on average."""
+    return closeness.airport_closeness(read_graph(spark, folder))
+
+
 def nearest_airports(spark: SparkSession, folder: str) -> DataFrame:
     """The three nearest other airports of every airport."""
     return nearest.nearest_airports(read_graph(spark, folder))
@@ -444,6 +457,13 @@ def graph_change_report(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.change_report(read_graph(spark, folder), upsert.exported_graph(*_graphml_tables(spark, folder)))
 
 
+def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the GraphML export, write both reports anew and return the lines that it adds or removes."""
+    return refresh.report_refresh(
+        read_graph(spark, folder), *_graphml_tables(spark, folder), _report_prefix(spark, "report_refresh"), datetime.now(timezone.utc)
+    )
+
+
 def clean_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Write a cleaned copy of the typed graph and return its vertices and edges."""
     return cleaning.as_elements(cleaning.write_clean_graph(spark, read_graph(spark, folder), _run_folder(spark, "clean_graph")))

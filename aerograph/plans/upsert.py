@@ -115,18 +115,18 @@ FROM (SELECT n.id, count(o.id) AS n_rows, list_filter([{names}], lambda c: c IS
 GRAPH_CHANGE_REPORT_SQL = _change_report_sql()
 
 
-def _reference_sql() -> str:
-    cols = ", ".join(f'"{c}"' for c in VERTEX_COLUMNS)
-    loaded = _load_sql_with_position(graphml.GRAPHML_LOAD_VERTICES_SQL)
+def _merged_sql(load_sql: str, table: str, columns: list[str]) -> str:
+    cols = ", ".join(f'"{c}"' for c in columns)
     return f"""
-WITH x AS ({loaded}),
+WITH x AS ({_load_sql_with_position(load_sql)}),
      latest AS (SELECT x.* FROM x JOIN graphml_shard s USING (shard)
                 QUALIFY row_number() OVER (PARTITION BY x.id ORDER BY s.exported_at DESC, x.shard DESC, x.seq DESC) = 1)
-SELECT {cols} FROM graph_vertex WHERE id NOT IN (SELECT id FROM latest)
+SELECT {cols} FROM {table} WHERE id NOT IN (SELECT id FROM latest)
 UNION ALL
 SELECT {cols} FROM latest
 """
 
 
-# Reference SQL (DuckDB dialect) for the merged vertex table.
-GRAPH_UPSERT_FROM_GRAPHML_SQL = _reference_sql()
+# Reference SQL (DuckDB dialect) for the merged tables.
+GRAPH_UPSERT_FROM_GRAPHML_SQL = _merged_sql(graphml.GRAPHML_LOAD_VERTICES_SQL, "graph_vertex", VERTEX_COLUMNS)
+MERGED_EDGES_SQL = _merged_sql(graphml.GRAPHML_LOAD_EDGES_SQL, "graph_edge", EDGE_COLUMNS)
