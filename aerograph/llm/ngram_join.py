@@ -11,8 +11,10 @@ Three things keep the work in proportion to the texts:
   too short for that, or that could be similar to such a text, use all shingles too.
 * Texts that start with a frequent shingle, because they hold little else, are
   not paired but join one candidate cluster per shingle.
-* Clusters are compared in blocks, so a family of near copies spreads over many
-  tasks.  Within a block, links that join nothing new are left out.
+* A cluster too large for one task is split first: similar sets differ in so few
+  shingles that, cut into one part more, they agree in a whole part.
+* What is still too large is compared in blocks, so a family of near copies spreads
+  over many tasks.  Within a block, links that join nothing new are left out.
 """
 
 from __future__ import annotations
@@ -115,6 +117,18 @@ def prefixes(shingles: np.ndarray, n_shingles: int, whole: bool, frequent: np.nd
             yield places[chosen], often[chosen]
 
 
+def part_marks(shingles: np.ndarray, longest: int) -> np.ndarray:
+    """A mark per part of the set; similar sets of at most ``longest`` shingles have one in common.
+
+    Such sets differ in fewer shingles than there are parts, so one part is the same in both.
+    """
+    n_parts = 2 * longest * (100 - MIN_PERCENT) // (100 + MIN_PERCENT) + 1
+    part = (shingles >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+    ends = np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_shuffled(shingles, 0))))
+    return sums[ends[1:]] - sums[ends[:-1]] + np.arange(n_parts, dtype=np.uint64)
+
+
 def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
     """Links (i, j) between similar sets that connect them exactly as all links would."""
     sizes = np.array([len(s) for s in sets])
@@ -234,15 +248,18 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return met.where(f"orders & {every} = {every} OR orders & {every << ORDERS} = {every << ORDERS}").select("a", "b")
 
 
-def _links(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
-    """Links (a, b) between digests of similar sets; ``nodes`` holds (digest, text_hash, n_shingles, cluster)."""
-    # Similar sets have sizes of the same or the next band, so a cluster is compared by band.
-    band = F.floor(F.log("n_shingles") / -math.log(MIN_PERCENT / 100 * 0.999))
-    banded = nodes.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("group", F.xxhash64("cluster", "band"))
-    sizes = banded.groupBy("group").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles")).where("texts > 1")
+def _sized(members: DataFrame) -> DataFrame:
+    """``members`` that are not alone in their group, with its longest set and the blocks to compare it in."""
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"), F.max("n_shingles").alias("longest")
+    )
     n_blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    placed = banded.join(sizes.select("group", n_blocks.alias("n_blocks")), "group")
-    members = cut(placed.groupBy("digest", "text_hash").agg(F.collect_list(F.struct("group", "n_blocks")).alias("groups")))
+    return members.join(sizes.where("texts > 1").select("group", "longest", n_blocks.alias("n_blocks")), "group")
+
+
+def _member_sets(docs: DataFrame, text: str, placed: DataFrame) -> DataFrame:
+    """(digest, shingles, group, longest, n_blocks) per member, its shingles made from its text."""
+    members = cut(placed.groupBy("digest", "text_hash").agg(F.collect_list(F.struct("group", "longest", "n_blocks")).alias("groups")))
     few = F.broadcast if members.count() <= BROADCAST_MEMBERS else (lambda df: df)
     texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(few(members), "text_hash")
 
@@ -254,9 +271,44 @@ def _links(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept.columns[1:], sets], names=["digest", "groups", "shingles"])
 
     sets = texts.select("text", "digest", "groups").mapInArrow(
-        fetch, "digest bigint, groups array<struct<group:bigint,n_blocks:int>>, shingles binary"
+        fetch, "digest bigint, groups array<struct<group:bigint,longest:bigint,n_blocks:int>>, shingles binary"
     )
-    sets = sets.select("digest", "shingles", F.inline("groups"))
+    return sets.select("digest", "shingles", F.inline("groups"))
+
+
+def _split(docs: DataFrame, text: str, crowded: DataFrame) -> DataFrame:
+    """Members of crowded groups in smaller groups, which keep all similar sets together."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for member, group, longest, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                marks = part_marks(np.frombuffer(shingles, np.uint64), longest).view(np.int64) ^ group
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(marks), member)), pa.array(marks)], names=["member", "mark"])
+
+    member = F.xxhash64("digest", "group").alias("member")
+    sets = _member_sets(docs, text, crowded).select(member, "group", "longest", "shingles")
+    marks = cut(sets.mapInArrow(mark, "member bigint, mark bigint"))
+    first = marks.groupBy("mark").agg(F.min("member").alias("first"), F.max("member").alias("last")).where("first < last")
+    roots = connected(marks.join(first, "mark").select(F.col("member").alias("a"), F.col("first").alias("b")))
+    smaller = crowded.select("digest", "text_hash", "n_shingles", member).join(roots.withColumnRenamed("node", "member"), "member", "left")
+    return smaller.select("digest", "text_hash", "n_shingles", F.coalesce("root", "member").alias("group"))
+
+
+def _groups(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
+    """(digest, text_hash, n_shingles, group, longest, n_blocks): the groups whose members are compared with each other."""
+    # Similar sets have sizes of the same or the next band, so a cluster is compared by band.
+    band = F.floor(F.log("n_shingles") / -math.log(MIN_PERCENT / 100 * 0.999))
+    banded = nodes.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("group", F.xxhash64("cluster", "band"))
+    placed = cut(_sized(banded.select("digest", "text_hash", "n_shingles", "group")))
+    crowded = placed.where("n_blocks > 1")
+    if crowded.isEmpty():
+        return placed
+    return placed.where("n_blocks = 1").unionByName(_sized(_split(docs, text, crowded)))
+
+
+def _links(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) between digests of similar sets; ``nodes`` holds (digest, text_hash, n_shingles, cluster)."""
+    sets = _member_sets(docs, text, _groups(docs, text, nodes))
     own = F.pmod(F.xxhash64("digest"), F.col("n_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
     dealt = sets.select("digest", "shingles", "group", own.alias("own"), other)

@@ -79,3 +79,32 @@ def test_links_within_a_block():
             if 100 * common >= 90 * (len(sets[i]) + len(sets[j]) - common):
                 plain = [plain[j] if g == plain[i] else g for g in plain]
     assert [group.index(g) for g in group] == [plain.index(g) for g in plain] and len(set(group)) < 60
+
+
+def test_similar_sets_share_a_mark():
+    draw = np.random.default_rng(1)
+    for size in (1, 5, 9, 10, 19, 40, 300, 3000):
+        a = np.unique(draw.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
+        for gone in range(size // 10 + 1):
+            b = np.sort(draw.choice(a, size - gone, replace=False))  # at least nine tenths in common
+            marks = [ngram_join.part_marks(s, size + size // 9) for s in (a, b)]
+            assert len(np.intersect1d(*marks))
+
+
+def test_texts_of_common_phrases_are_not_all_compared(spark, monkeypatch):
+    """Texts put together from the same phrases form one cluster; only near copies are compared."""
+    for name, value in {"MIN_FREQUENT": 3, "BLOCK_TEXTS": 4}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    draw = random.Random(5)
+    phrases = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(8)) for _ in range(60)]
+    texts = [" ".join(draw.sample(phrases, 12)) for _ in range(60)]
+    rows = [(i, text) for i, text in enumerate([*texts, *(text + " end" for text in texts[:10])])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    digests = [(i, i, len(ngram_join.shingle_set(text)), 0) for i, text in rows]
+    nodes = spark.createDataFrame(digests, "digest bigint, doc_id bigint, n_shingles bigint, cluster bigint").join(docs, "doc_id")
+    nodes = nodes.selectExpr("digest", "xxhash64(text) text_hash", "n_shingles", "cluster")
+    groups = {}
+    for row in ngram_join._groups(docs, "text", nodes).collect():
+        groups.setdefault(row.group, set()).add(row.digest)
+    assert max(map(len, groups.values())) <= 4
+    assert all(any({i, 60 + i} <= group for group in groups.values()) for i in range(10))
