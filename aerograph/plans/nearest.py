@@ -41,6 +41,21 @@ def _first(rows: DataFrame, n: int, *key: str) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
+def _pairs(waiting: DataFrame, known: DataFrame, width: float) -> DataFrame:
+    """(lat, lon, neighbour, miles) for every waiting place and the known airports in the cells around it.
+
+    Both sides are shuffled: a place becomes 27 rows, so a table that looks small
+    enough to be sent to every task is not.
+    """
+    targets = known.select(
+        F.col("id").alias("neighbour"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
+        F.inline(_cells(width, range(1))),
+    )
+    around = waiting.select("lat", "lon", F.inline(_cells(width, range(-1, 2))))
+    miles = great_circle_miles(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"), RADIUS_MILES)
+    return around.hint("merge").join(targets, _CELL).select("lat", "lon", "neighbour", miles.alias("miles"))
+
+
 def nearest_airports(g: Graph, n: int = NEIGHBOURS) -> DataFrame:
     """(id, rank, neighbour, miles): the ``n`` nearest other airport ids, equal distances by id.
 
@@ -57,14 +72,7 @@ def nearest_airports(g: Graph, n: int = NEIGHBOURS) -> DataFrame:
 
     found = []
     while True:
-        targets = known.select(
-            F.col("id").alias("neighbour"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
-            F.inline(_cells(width, range(1))),
-        )
-        around = waiting.select("lat", "lon", F.inline(_cells(width, range(-1, 2))))
-        miles = great_circle_miles(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"), RADIUS_MILES)
-        pairs = around.join(targets, _CELL).select("lat", "lon", "neighbour", miles.alias("miles"))
-        near = cut(_first(pairs, n + 1, "lat", "lon"))
+        near = cut(_first(_pairs(waiting, known, width), n + 1, "lat", "lon"))
         if width >= 2:  # the cells around any place hold the whole sphere
             found.append(near)
             break

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from aerograph import jobs
+from aerograph.plans import nearest
 
 
 def _plan(df) -> str:
@@ -82,3 +83,11 @@ def test_edges_meet_a_few_vertices_before_any_shuffle(spark, sf_tiny, job):
     scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
     above = [line for line in tree[:scan] if "Exchange" in line or "BroadcastHashJoin" in line]
     assert "BroadcastHashJoin" in above[-1]
+
+
+def test_places_in_many_cells_are_not_sent_to_every_task(spark):
+    places = spark.createDataFrame([(1, 10.0, 20.0), (2, 10.1, 20.1)], "id bigint, lat double, lon double")
+    pairs = nearest._pairs(places.select("lat", "lon"), places, 0.1)
+    plan = _plan(pairs)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {(row.lat, row.neighbour) for row in pairs.collect()} == {(10.0, 1), (10.0, 2), (10.1, 1), (10.1, 2)}
