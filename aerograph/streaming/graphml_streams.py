@@ -2,9 +2,9 @@
 
 Element files (one per GraphML file of an export, holding its ``node`` or
 ``edge`` element rows) land in a folder.  Each job reads the folder as a file
-stream, one file per micro-batch in the order the files arrived (oldest
-modification time first), so every file is applied whole and in order.  The
-file metadata (``closed``, ``exported_at``, ``arrived_at``) is a static table
+stream in the order the files arrived (oldest modification time first).  A
+micro-batch takes as many whole files as fit ``BYTES_PER_BATCH``, so its fixed
+costs don't grow with the number of files.  The file metadata (``closed``, ``exported_at``, ``arrived_at``) is a static table
 joined to each batch.
 
 Per micro-batch the job applies the loading rules (closed files only, one row
@@ -15,8 +15,8 @@ neither skip nor repeat a file.  The final tables are aggregates over the
 committed partial results, so they do not depend on arrival order or on how
 often the job restarted.
 
-A file is one batch, so repeated (shard, seq) rows - copies within one file -
-are removed within the batch.
+A file is never split over batches, so repeated (shard, seq) rows - copies
+within one file - are removed within the batch.
 """
 
 from __future__ import annotations
@@ -58,12 +58,12 @@ QUARANTINE_SCHEMA = T.StructType(
     [T.StructField("shard", T.StringType()), T.StructField("seq", T.IntegerType()), T.StructField("reason", T.StringType())]
 )
 LATE_AFTER_HOURS = 24
-FILES_PER_BATCH = 1
+BYTES_PER_BATCH = 256 << 20
 # Files are taken however long after each other they land.
 MAX_FILE_AGE = "36500d"
 
 
-def element_stream(spark: SparkSession, landing: str, kind: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def element_stream(spark: SparkSession, landing: str, kind: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A file stream of element rows with an explicit schema, oldest files first.
 
     Files are looked up in sub-folders too, so each landed file may sit in a
@@ -72,7 +72,7 @@ def element_stream(spark: SparkSession, landing: str, kind: str, files_per_batch
     schema = NODE_ELEMENT_SCHEMA if kind == "node" else EDGE_ELEMENT_SCHEMA
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         .option("maxFileAge", MAX_FILE_AGE)
         .option("recursiveFileLookup", "true")

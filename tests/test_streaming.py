@@ -2,10 +2,13 @@
 
 import glob
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerograph.schema import VERTEX_SCHEMA
 from aerograph.sources import graphml
 from aerograph.sources.tables import read_table
 from aerograph.streaming import graphml_streams as gs
@@ -56,3 +59,28 @@ def test_edge_degrees_survive_restart(spark, data_root, scratch_dir):
     again = gs.stream_edge_degrees(spark, landing, shards, state).collect()
     assert normalise(first) == expected
     assert normalise(again) == expected
+
+
+FILES = 4
+JOBS = {
+    "unknown_properties": (
+        lambda spark, nodes, edges, shards, vertices, state: gs.stream_unknown_properties(spark, nodes, edges, shards, state),
+        ["unknown_nodes", "unknown_edges"],
+    ),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_small_files_share_a_batch(spark, scratch_dir, job):
+    """Batches follow the bytes that have landed, not the number of files; the elements are made up for the test."""
+    nodes, edges, state = (os.path.join(scratch_dir, name) for name in ("nodes", "edges", "state"))
+    for n in range(FILES):
+        data = [("labelV", "airport"), ("colour", "red")]
+        spark.createDataFrame([(f"file-{n}", 1, str(n), data)], gs.NODE_ELEMENT_SCHEMA).coalesce(1).write.parquet(f"{nodes}/{n}")
+        spark.createDataFrame([(f"file-{n}", 1, str(n), "1", "2", data)], gs.EDGE_ELEMENT_SCHEMA).coalesce(1).write.parquet(f"{edges}/{n}")
+    day = datetime(2026, 1, 1)
+    shards = spark.createDataFrame([(f"file-{n}", True, day, day) for n in range(FILES)], "shard string, closed boolean, exported_at timestamp, arrived_at timestamp")
+    run, logs = JOBS[job]
+    run(spark, nodes, edges, shards, spark.createDataFrame([], VERTEX_SCHEMA), state)
+    for name in logs:
+        assert list(BatchLog(f"{state}/{name}", SCHEMA).committed(spark)) == [0]
