@@ -67,6 +67,10 @@ JOBS = {
         lambda spark, nodes, edges, shards, vertices, state: gs.stream_unknown_properties(spark, nodes, edges, shards, state),
         ["unknown_nodes", "unknown_edges"],
     ),
+    "incremental_load": (
+        lambda spark, nodes, edges, shards, vertices, state: gs.IncrementalLoad(state).run(spark, nodes, edges, shards),
+        ["vertices", "edges"],
+    ),
 }
 
 
