@@ -64,6 +64,7 @@ def test_edge_degrees_survive_restart(spark, data_root, scratch_dir):
 FILES = 4
 JOBS = {
     "edge_degrees": (lambda spark, nodes, edges, shards, vertices, state: gs.stream_edge_degrees(spark, edges, shards, state), ["degree_increments"]),
+    "hub_arrivals": (lambda spark, nodes, edges, shards, vertices, state: gs.stream_hub_arrivals(spark, edges, shards, vertices, state), ["hourly"]),
     "unknown_properties": (
         lambda spark, nodes, edges, shards, vertices, state: gs.stream_unknown_properties(spark, nodes, edges, shards, state),
         ["unknown_nodes", "unknown_edges"],
