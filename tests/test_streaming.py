@@ -69,6 +69,7 @@ JOBS = {
         lambda spark, nodes, edges, shards, vertices, state: gs.stream_unknown_properties(spark, nodes, edges, shards, state),
         ["unknown_nodes", "unknown_edges"],
     ),
+    "vertex_upsert": (lambda spark, nodes, edges, shards, vertices, state: gs.stream_vertex_upsert(spark, nodes, shards, vertices, state), ["versions"]),
     "incremental_load": (
         lambda spark, nodes, edges, shards, vertices, state: gs.IncrementalLoad(state).run(spark, nodes, edges, shards),
         ["vertices", "edges"],
