@@ -8,17 +8,23 @@ two-leg walks, which through a hub would be quadratic in its degree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerograph.graph import Graph
 from aerograph.operators.iteration import RouteNetwork, cut
-from aerograph.operators.skew import skew_join
+from aerograph.operators.skew import BROADCAST_ROWS, skew_join
 from aerograph.schema import AIRPORT, ROUTE
 
 # log2 of the number of HLL buckets: relative error about 1.04 / sqrt(2**12) = 1.6%,
 # so 10% is six standard errors.  Small sets stay exact (list mode).
 HLL_LG_K = 12
+# Nodes whose sketches a task merges at the same time, each of at most 4 KB.
+NODES_PER_TASK = 10_000
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 HEAVY_SHARE = 0.01
 
@@ -44,13 +50,42 @@ def approx_one_stop_reach(g: Graph, lg_k: int = HLL_LG_K) -> DataFrame:
     net = RouteNetwork(g)
     targets = net.pairs.select("src", "dst")
     sketches = cut(targets.groupBy(F.col("src").alias("id")).agg(F.hll_sketch_agg("dst", lg_k).alias("sk")))
-    via = skew_join(
-        targets, sketches.select(F.col("id").alias("dst"), "sk"), "dst", "dst", hot=net.hot
-    ).select(F.col("src").alias("id"), "sk")
-    own = sketches.select("id", "sk")
-    merged = via.unionByName(own).groupBy("id").agg(F.hll_union_agg("sk", True).alias("sk"))
-    reach = merged.select("id", F.round(F.hll_sketch_estimate("sk")).cast("bigint").alias("reach"))
-    return reach.where(F.col("reach") > 0)
+    return _merged_reach(targets, sketches, net.hot)
+
+
+def _merged_reach(targets: DataFrame, sketches: DataFrame, hot: list, shipped: int = BROADCAST_ROWS) -> DataFrame:
+    """(id, reach) from the union of every node's own sketch and those of its targets.
+
+    A few busy nodes have both the largest sketches and the most legs into them.
+    The ``shipped`` sketches that would be moved most are sent to every task, so
+    only small ones travel with the legs.
+    """
+    arrivals = targets.groupBy("dst").agg(F.count("*").alias("legs"))
+    moved = sketches.join(arrivals, F.col("id") == F.col("dst")).orderBy(F.desc(F.length("sk") * F.col("legs")), "dst")
+    busy = cut(moved.limit(shipped).select("dst", F.col("sk").alias("busy_sk")))
+    small = sketches.join(F.broadcast(busy.select(F.col("dst").alias("id"))), "id", "left_anti").select(F.col("id").alias("dst"), "sk")
+    own = sketches.select("id", F.lit(None).cast("bigint").alias("dst"), "sk")
+    legs = skew_join(targets, small, "dst", "dst", how="left", hot=hot).select(F.col("src").alias("id"), "dst", "sk").unionByName(own)
+
+    # All legs of a node are in one task, which merges their sketches as they come.
+    tasks = max(targets.sparkSession.sparkContext.defaultParallelism, math.ceil(sketches.count() / NODES_PER_TASK))
+    met = legs.repartition(tasks, "id").join(F.broadcast(busy), "dst", "left")
+    merged = met.groupBy("id").agg(F.hll_union_agg(F.coalesce("busy_sk", "sk"), True).alias("sk"))
+    reach = merged.select("id", F.round(F.hll_sketch_estimate("sk")).cast("bigint").alias("reach")).where("reach > 0")
+    with _unsorted_merges(targets.sparkSession):
+        return cut(reach)
+
+
+@contextmanager
+def _unsorted_merges(spark: SparkSession) -> Iterator[None]:
+    """Keeps Spark from sorting all sketches of a task, on disk, once it merges those of more than a few nodes."""
+    name = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(1 << 30))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def approx_in_route_quantiles(g: Graph, quantiles: list[float] = QUANTILES) -> DataFrame:

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from aerograph import jobs
-from aerograph.plans import distances
+from aerograph.operators.iteration import RouteNetwork
+from aerograph.plans import approximate, distances
 from aerograph.sources.tables import read_graph
 from tests import bruteforce
 
@@ -129,3 +131,13 @@ def test_link_prediction_candidates(spark, folder):
         common = len(near[r.src] & near[r.dst])
         assert r.common_neighbours == common
         assert math.isclose(r.jaccard, common / len(near[r.src] | near[r.dst]))
+
+
+def test_reach_is_the_same_whichever_sketches_are_shipped(spark, sf_tiny):
+    net = RouteNetwork(read_graph(spark, sf_tiny))
+    targets = net.pairs.select("src", "dst")
+    sketches = targets.groupBy(F.col("src").alias("id")).agg(F.hll_sketch_agg("dst", approximate.HLL_LG_K).alias("sk"))
+    few, all_of_them = (
+        {r.id: r.reach for r in approximate._merged_reach(targets, sketches, net.hot, shipped).collect()} for shipped in (3, 50_000)
+    )
+    assert few and few == all_of_them
