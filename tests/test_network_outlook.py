@@ -74,3 +74,10 @@ def test_refreshed_reports(spark, data_root, scratch_dir):
     assert refresh.report_refresh(again, *export, f"{prefix}again-", run_time).count() == 0
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         refresh.report_refresh(again, *export, prefix, run_time)
+
+
+def test_only_detours_of_routes_leave_a_task(spark):
+    legs = [(1, 2, 100), (2, 3, 50), (1, 3, 120), (3, 4, 10), (2, 4, None)]
+    direct = spark.createDataFrame(legs, "src bigint, dst bigint, direct int")
+    found = detours._corners(direct, []).mapInArrow(detours._detours, "src bigint, dst bigint, detour bigint, via bigint")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 3, 150, 2), (2, 4, 60, 3)]
