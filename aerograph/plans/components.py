@@ -1,9 +1,10 @@
 """Connected components of the airport route network.
 
 Weak components come from star contraction, in a logarithmic number of rounds.
-Strong ones propagate the smallest id along legs, frontier by frontier: a round
-only joins the edges of nodes whose label changed in the previous round, and
-every round's labels are checkpointed.
+The largest strong one comes from two searches from one busy airport.  The others
+propagate the smallest id along legs, frontier by frontier: a round only joins the
+edges of nodes whose label changed in the previous round, and every round's labels
+are checkpointed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from aerograph.graph import Graph
 from aerograph.operators.contraction import connected
 from aerograph.operators.iteration import RouteNetwork, cut, is_empty
-from aerograph.operators.skew import skew_join
+from aerograph.operators.skew import selective_join, skew_join
 
 
 LABEL_CUT_EVERY = 3
@@ -74,22 +75,38 @@ def _trim(nodes: DataFrame, legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trimmed, remaining
 
 
+def _core(legs: DataFrame, hot: list) -> DataFrame:
+    """(id, component) for all nodes of the component that the node with most legs both in and out belongs to."""
+    ends = legs.select(F.col("a").alias("id"), F.lit(1).alias("out")).unionByName(legs.select(F.col("b").alias("id"), F.lit(0).alias("out")))
+    counts = ends.groupBy("id").agg(F.sum("out").alias("out"), F.sum(1 - F.col("out")).alias("in"))
+    busiest = cut(counts.orderBy(F.least("out", "in").desc(), "id").limit(1).select("id", F.col("id").alias("label")))
+    ahead = _reach(legs, busiest, hot)
+    behind = _reach(legs.select(F.col("b").alias("a"), F.col("a").alias("b")), busiest, hot)
+    members = cut(ahead.select("id").join(behind.select("id"), "id"))
+    return members.select("id", F.lit(members.agg(F.min("id")).first()[0]).cast("bigint").alias("component"))
+
+
 def strongly_connected_components(g: Graph, max_trim_rounds: int = 8) -> DataFrame:
     """Per node: the smallest node id among the nodes it can reach and be reached by.
 
-    Forward-backward colouring: colour every node with the smallest id that
+    The component of the busiest node, which holds most of a route network, is
+    found first by two searches from there.  The rest goes through
+    forward-backward colouring: colour every node with the smallest id that
     reaches it; a node whose colour is its own id is the root of its
     component, and the component is the set of same-coloured nodes that reach
     the root.  Nodes without in- or out-legs are split off first (trimming).
     Assigned nodes leave the graph and the rest is coloured again.
     """
     net = RouteNetwork(g)
-    legs = net.pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    remaining = cut(net.nodes)
-    assigned = []
+    legs = net.pairs.where("src != dst").select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    core = _core(legs, net.hot)
+    assigned = [core]
+    remaining = cut(net.nodes.join(core, "id", "left_anti"))
     while not is_empty(remaining):
-        live = legs.join(remaining.withColumnRenamed("id", "a"), "a", "left_semi").join(
-            remaining.withColumnRenamed("id", "b"), "b", "left_semi"
+        live = cut(
+            legs.join(remaining.withColumnRenamed("id", "a"), "a", "left_semi").join(
+                remaining.withColumnRenamed("id", "b"), "b", "left_semi"
+            )
         )
         for _ in range(max_trim_rounds):
             trimmed, rest = _trim(remaining, live)
@@ -116,8 +133,6 @@ def strongly_connected_components(g: Graph, max_trim_rounds: int = 8) -> DataFra
         members = cut(_reach(same, roots, net.hot))
         assigned.append(members.select("id", F.col("label").alias("component")))
         remaining = cut(remaining.join(members.select("id"), "id", "left_anti"))
-    if not assigned:  # no nodes
-        return net.nodes.select("id", F.col("id").alias("component"))
     out = assigned[0]
     for part in assigned[1:]:
         out = out.unionByName(part)
@@ -129,7 +144,7 @@ def _reach(edges: DataFrame, seeds: DataFrame, hot: list) -> DataFrame:
     reached = cut(seeds.select("id", "label"))
     frontier = reached
     while True:
-        step = skew_join(edges, frontier.select(F.col("id").alias("a"), "label"), "a", "a", hot=hot)
+        step = selective_join(edges, frontier.select(F.col("id").alias("a"), "label"), "a", hot=hot)
         fresh = cut(
             step.select(F.col("b").alias("id"), "label").distinct().join(reached, "id", "left_anti")
         )
