@@ -1,6 +1,6 @@
 """Iterative jobs reach their results without needless rounds."""
 
-from aerograph.plans import components
+from aerograph.plans import components, ranking
 from tests.small_graph import small_graph
 
 
@@ -20,3 +20,19 @@ def test_main_strong_component_is_not_coloured(spark, monkeypatch):
     monkeypatch.setattr(components, "propagate_min", refuse)
     got = {r.id: r.component for r in components.strongly_connected_components(g).collect()}
     assert got == {n: 2 if 2 <= n <= 9 else n for n in range(1, 13)}
+
+
+def test_pagerank_settles_closed_pairs_early(spark, monkeypatch):
+    # Airports 11 and 12 only have legs to each other, and more arrive at one of them.
+    targets = {n: [m for m in range(1, 11) if m != n] for n in range(1, 11)} | {11: [12], 12: [11]}
+    targets[1].append(11)
+    targets[2].append(11)
+    g = _network(spark, [(n, m) for n, t in targets.items() for m in t])
+    stored = []
+    monkeypatch.setattr(ranking, "cut", lambda df, store=ranking.cut: stored.append(1) or store(df))
+    got = {r.id: r.rank for r in ranking.pagerank(g).collect()}
+    exact = dict.fromkeys(got, 1 / 12)
+    for _ in range(300):
+        exact = {n: 0.15 / 12 + 0.85 * sum(exact[m] / len(t) for m, t in targets.items() if n in t) for n in exact}
+    assert all(abs(got[n] - exact[n]) < 1e-5 * exact[n] for n in exact)
+    assert len(stored) < 50
