@@ -257,11 +257,16 @@ def _sized(members: DataFrame) -> DataFrame:
     return members.join(sizes.where("texts > 1").select("group", "longest", n_blocks.alias("n_blocks")), "group")
 
 
-def _member_sets(docs: DataFrame, text: str, placed: DataFrame) -> DataFrame:
-    """(digest, shingles, group, longest, n_blocks) per member, its shingles made from its text."""
+def _member_texts(docs: DataFrame, text: str, placed: DataFrame) -> DataFrame:
+    """(text, digest, groups) per document whose text is a member, with the (group, longest, n_blocks) of its groups."""
     members = cut(placed.groupBy("digest", "text_hash").agg(F.collect_list(F.struct("group", "longest", "n_blocks")).alias("groups")))
     few = F.broadcast if members.count() <= BROADCAST_MEMBERS else (lambda df: df)
     texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(few(members), "text_hash")
+    return texts.select("text", "digest", "groups")
+
+
+def _member_sets(docs: DataFrame, text: str, placed: DataFrame) -> DataFrame:
+    """(digest, shingles, group, longest, n_blocks) per member, its shingles made from its text."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -270,24 +275,39 @@ def _member_sets(docs: DataFrame, text: str, placed: DataFrame) -> DataFrame:
             sets = pa.array([shingle_set(t.as_py()).tobytes() for t in kept.column(0)], pa.binary())
             yield pa.RecordBatch.from_arrays([*kept.columns[1:], sets], names=["digest", "groups", "shingles"])
 
-    sets = texts.select("text", "digest", "groups").mapInArrow(
+    sets = _member_texts(docs, text, placed).mapInArrow(
         fetch, "digest bigint, groups array<struct<group:bigint,longest:bigint,n_blocks:int>>, shingles binary"
     )
     return sets.select("digest", "shingles", F.inline("groups"))
 
 
-def _split(docs: DataFrame, text: str, crowded: DataFrame) -> DataFrame:
-    """Members of crowded groups in smaller groups, which keep all similar sets together."""
+def _member_marks(docs: DataFrame, text: str, crowded: DataFrame) -> DataFrame:
+    """(digest, group, mark) per part of each member's set.
+
+    One function makes both the sets and their marks: with two in a row, each
+    task would hold two Python processes.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            for member, group, longest, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                marks = part_marks(np.frombuffer(shingles, np.uint64), longest).view(np.int64) ^ group
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(marks), member)), pa.array(marks)], names=["member", "mark"])
+            kept, rows = _unseen(batch, batch.column(1), seen), []
+            for member_text, digest, groups in zip(kept.column(0), *(c.to_pylist() for c in kept.columns[1:])):
+                shingles = shingle_set(member_text.as_py())
+                for group in groups:
+                    marks = part_marks(shingles, group["longest"]).view(np.int64) ^ group["group"]
+                    rows.append((np.full(len(marks), digest), np.full(len(marks), group["group"]), marks))
+            if rows:
+                columns = [pa.array(np.concatenate(part)) for part in zip(*rows)]
+                yield pa.RecordBatch.from_arrays(columns, names=["digest", "group", "mark"])
 
+    return _member_texts(docs, text, crowded).mapInArrow(mark, "digest bigint, group bigint, mark bigint")
+
+
+def _split(docs: DataFrame, text: str, crowded: DataFrame) -> DataFrame:
+    """Members of crowded groups in smaller groups, which keep all similar sets together."""
     member = F.xxhash64("digest", "group").alias("member")
-    sets = _member_sets(docs, text, crowded).select(member, "group", "longest", "shingles")
-    marks = cut(sets.mapInArrow(mark, "member bigint, mark bigint"))
+    marks = cut(_member_marks(docs, text, crowded).select(member, "mark"))
     first = marks.groupBy("mark").agg(F.min("member").alias("first"), F.max("member").alias("last")).where("first < last")
     roots = connected(marks.join(first, "mark").select(F.col("member").alias("a"), F.col("first").alias("b")))
     smaller = crowded.select("digest", "text_hash", "n_shingles", member).join(roots.withColumnRenamed("node", "member"), "member", "left")

@@ -108,3 +108,12 @@ def test_texts_of_common_phrases_are_not_all_compared(spark, monkeypatch):
         groups.setdefault(row.group, set()).add(row.digest)
     assert max(map(len, groups.values())) <= 4
     assert all(any({i, 60 + i} <= group for group in groups.values()) for i in range(10))
+
+
+def test_crowded_groups_are_marked_by_one_python_process_a_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c e")], "doc_id int, text string")
+    placed = docs.selectExpr("bigint(doc_id) digest", "xxhash64(text) text_hash", "7L group", "2L longest", "2 n_blocks")
+    marks = ngram_join._member_marks(docs, "text", placed)
+    marks.explain("simple")
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {(row.digest, row.group) for row in marks.collect()} == {(1, 7), (2, 7)}
