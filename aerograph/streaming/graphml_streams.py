@@ -23,11 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerograph.operators.iteration import cut
 from aerograph.plans.upsert import merge_by_key
 from aerograph.schema import AIRPORT, EDGE_COLUMNS, ROUTE, VERTEX_COLUMNS, VERTEX_SCHEMA
 from aerograph.sources import graphml
@@ -94,18 +94,15 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
 
 
 def _loaded(batch: DataFrame, shards: DataFrame, kind: str) -> graphml.Checked:
-    """The batch typed and validated, kept in memory while the batch's logs are written.
+    """The batch typed and validated, stored once for all logs that read it.
 
-    Several logs read the same checked rows; ``_release`` frees them when the
-    batch is done.  A lost executor recomputes them from the batch's file.
+    Spark keeps a persisted table in as many parts as a shuffle has, however small
+    they are, and each log would be written in as many files.  A stored table has
+    as many parts as its size calls for.
     """
     kept = graphml.closed_elements(shards, batch)
     checked = graphml.check_nodes(kept) if kind == "node" else graphml.check_edges(kept)
-    return graphml.Checked(checked.rows.persist(StorageLevel.MEMORY_AND_DISK))
-
-
-def _release(checked: graphml.Checked) -> None:
-    checked.rows.unpersist()
+    return graphml.Checked(cut(checked.rows))
 
 
 # -- degrees -----------------------------------------------------------------------
@@ -122,7 +119,6 @@ def stream_edge_degrees(spark: SparkSession, landing: str, shards: DataFrame, st
         ends = checked.valid.select(F.explode(F.array("src", "dst")).alias("id"))
         increments.append(ends.groupBy("id").agg(F.count(F.lit(1)).alias("ends")), batch_id)
         quarantine.append(checked.quarantined, batch_id)
-        _release(checked)
 
     run_until_caught_up(element_stream(spark, landing, "edge"), handle, f"{state}/checkpoint")
     return increments.read(spark).groupBy("id").agg(F.sum("ends").cast("bigint").alias("degree"))
@@ -184,7 +180,6 @@ def stream_hub_arrivals(
         counts.append(on_time, batch_id)
         late_log.append(into_hub.where(late).select("shard", "seq", "src", "dst", "exported_at", "arrived_at"), batch_id)
         quarantine.append(checked.quarantined, batch_id)
-        _release(checked)
 
     run_until_caught_up(element_stream(spark, landing, "edge"), handle, f"{state}/checkpoint")
     return counts.read(spark).groupBy("window_start").agg(
@@ -255,7 +250,6 @@ def stream_vertex_upsert(
         checked = _loaded(batch, shards, "node")
         versions.append(checked.valid.join(exported, "shard").select(*[f.name for f in VERSION_SCHEMA.fields]), batch_id)
         quarantine.append(checked.quarantined, batch_id)
-        _release(checked)
 
     run_until_caught_up(element_stream(spark, landing, "node"), handle, f"{state}/checkpoint")
     applied = versions.read(spark)
@@ -320,7 +314,6 @@ class IncrementalLoad:
                 F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
             )
             files.append(ledger, batch_id)
-            _release(checked)
 
         return handle
 
