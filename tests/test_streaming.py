@@ -93,7 +93,7 @@ def test_small_files_share_a_batch(spark, scratch_dir, job):
         assert list(BatchLog(f"{state}/{name}", SCHEMA).committed(spark)) == [0]
 
 
-@pytest.mark.parametrize("job", ["incremental_load", "edge_degrees", "hub_arrivals"])
+@pytest.mark.parametrize("job", ["incremental_load", "edge_degrees", "hub_arrivals", "vertex_upsert"])
 def test_small_batches_are_written_in_few_files(spark, scratch_dir, job):
     """A small batch isn't spread over all shuffle partitions; the elements are made up for the test."""
     nodes, edges, state = (os.path.join(scratch_dir, name) for name in ("nodes", "edges", "state"))
