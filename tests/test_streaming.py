@@ -98,17 +98,17 @@ def test_small_batches_are_written_in_few_files(spark, scratch_dir, job):
     """A small batch isn't spread over all shuffle partitions; the elements are made up for the test."""
     nodes, edges, state = (os.path.join(scratch_dir, name) for name in ("nodes", "edges", "state"))
     data = "array(struct('labelV' AS key, 'airport' AS value), struct('labelE' AS key, 'route' AS value)) AS data"
-    elements = spark.range(500).selectExpr("'file' AS shard", "int(id) AS seq", "string(id) AS node_id", data)
-    elements.coalesce(1).write.parquet(nodes)
-    elements.selectExpr("shard", "seq", "node_id AS edge_id", "node_id AS source", "'x' AS target", "data").coalesce(1).write.parquet(edges)
+    elements = spark.range(500).selectExpr("concat('file-', id % 100) AS shard", "int(id) AS seq", "if(id % 2 = 0, string(id), 'x') AS node_id", data)
+    elements.repartition(4).write.parquet(nodes)
+    elements.selectExpr("shard", "seq", "node_id AS edge_id", "node_id AS source", "'x' AS target", "data").repartition(4).write.parquet(edges)
     day = datetime(2026, 1, 1)
-    shards = spark.createDataFrame([("file", True, day, day)], "shard string, closed boolean, exported_at timestamp, arrived_at timestamp")
+    shards = spark.createDataFrame([(f"file-{n}", True, day, day) for n in range(100)], "shard string, closed boolean, exported_at timestamp, arrived_at timestamp")
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
         JOBS[job][0](spark, nodes, edges, shards, spark.createDataFrame([], VERTEX_SCHEMA), state)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    written = {"vertex_upsert": "versions", "incremental_load": "vertices"}.get(job, "quarantine")
+    written = "vertices" if job == "incremental_load" else "quarantine"
     files = glob.glob(f"{state}/{written}/batch_id=0/*/*.parquet")
     assert 1 <= len(files) <= spark.sparkContext.defaultParallelism
